@@ -101,6 +101,9 @@ def merge_into(
     * ``"colocated"``: ``source`` is read from a table in the same buckets
       on ``key``; the join and the write run bucket by bucket with no
       shuffle, and each bucket task writes its bucket's one file.
+    * ``"target_layout"``: the target is read through the catalog and
+      ``source`` is any DataFrame; Spark shuffles only the source into the
+      target's bucket partitioning (a small source may be broadcast).
     * ``"shuffled"``: the layout is ignored (the target is read by path)
       and both sides are hash-partitioned by key with a sort-merge join;
       neither side is broadcast.  Rows are re-partitioned into buckets for
@@ -112,7 +115,7 @@ def merge_into(
     left unchanged.
     """
     layout = tables.table_layout(spark, table)
-    if strategy == "colocated":
+    if strategy in ("colocated", "target_layout"):
         target = spark.table(table)
         aligned = True
     elif strategy == "shuffled":

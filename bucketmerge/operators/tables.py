@@ -281,6 +281,9 @@ def swap_in(spark: SparkSession, name: str, staging: str) -> None:
         spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
         raise
     drop_table(spark, retired)
+    # The new files live where the old table's files were listed; drop any
+    # cached listing of that folder.
+    spark.catalog.refreshTable(name)
 
 
 def rewrite_table(spark: SparkSession, name: str, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bucketmerge.operators import changes, merge, tables
 from bucketmerge.plans.common import (
@@ -104,8 +105,8 @@ def merge_touched_buckets_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     db = job_database(spark)
     name = f"{db}.user_profiles"
-    schema = tables.T.StructType(
-        list(read_user_profiles(spark, data_dir).schema.fields) + [tables.T.StructField("bucket", tables.T.IntegerType())]
+    schema = T.StructType(
+        list(read_user_profiles(spark, data_dir).schema.fields) + [T.StructField("bucket", T.IntegerType())]
     )
     tables.create_bucketed_table(spark, name, schema, KEY, BUCKETS, partition_by=["bucket"])
     tables.append(read_user_profiles(spark, data_dir), name, fanout=False, bucket_value_column="bucket")
