@@ -165,16 +165,8 @@ def merge_into_touched_buckets(
     target = spark.table(table).where(F.col(bucket_column).isin(touched)).select(*data_columns)
     merged = upsert(target, source, key).withColumn(bucket_column, bucket_id(key, n))
     rows = tables.bind_by_name(merged, layout.schema).repartition(n, key)
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf_key, None)
-    spark.conf.set(conf_key, "dynamic")
-    try:
+    with tables.session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(table, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(conf_key)
-        else:
-            spark.conf.set(conf_key, before)
 
 
 def _differs(a: str, b: str) -> F.Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,19 +211,32 @@ def append(
     rows = bind_by_name(df, layout.schema).repartition(layout.num_buckets, key)
     if fanout is None:
         fanout = _is_on(layout.properties.get(FANOUT_PROPERTY))
-    if not fanout:
+    settings = {
+        # Rows read from a table in the same buckets already sit one bucket
+        # per partition; keep that scan bucketed so the write needs no
+        # shuffle and still writes one file per bucket.
+        "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    }
+    if fanout:
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = str(layout.num_buckets)
+    with session_settings(spark, settings):
         rows.write.insertInto(name)
-        return
-    conf_key = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(conf_key, None)
-    spark.conf.set(conf_key, str(layout.num_buckets))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply Spark settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        rows.write.insertInto(name)
+        yield
     finally:
-        if before is None:
-            spark.conf.unset(conf_key)
-        else:
-            spark.conf.set(conf_key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

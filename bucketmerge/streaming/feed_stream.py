@@ -145,13 +145,8 @@ def run_profile_upsert(
             bad = batch.where(F.col(KEY).isNull()).withColumn("epoch", F.lit(epoch_id))
             if not session.catalog.tableExists(quarantine_table):
                 bad.limit(0).write.partitionBy("epoch").saveAsTable(quarantine_table)
-            conf_key = "spark.sql.sources.partitionOverwriteMode"
-            before = session.conf.get(conf_key, None)
-            session.conf.set(conf_key, "dynamic")
-            try:
+            with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 bad.write.insertInto(quarantine_table, overwrite=True)
-            finally:
-                session.conf.set(conf_key, before or "static")
             source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)
             merge.merge_into(session, target_table, source, KEY, strategy="target_layout")
         finally:
