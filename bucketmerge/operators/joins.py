@@ -28,11 +28,13 @@ def join_on(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner"
 
     Key columns appear once, taken from whichever side has the row.
     """
-    if strategy == "shuffled":
+    if strategy in ("shuffled", "colocated"):
+        # Sort-merge join; a small side is not broadcast either, so the plan
+        # stays the one the layout gives at any size.
         left, right = left.hint("merge"), right.hint("merge")
     elif strategy == "colocated_hash":
         right = right.hint("shuffle_hash")
-    elif strategy != "colocated":
+    else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return left.join(right, on, how)
 

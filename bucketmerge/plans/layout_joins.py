@@ -31,7 +31,7 @@ def _uuid_pair(joined: DataFrame, t: DataFrame, s: DataFrame, how: str) -> DataF
 
 
 def _pair_join(t: DataFrame, s: DataFrame, how: str, strategy: str) -> DataFrame:
-    if strategy == "shuffled":
+    if strategy in ("shuffled", "colocated"):
         t, s = t.hint("merge"), s.hint("merge")
     elif strategy == "colocated_hash":
         s = s.hint("shuffle_hash")
@@ -83,6 +83,7 @@ def join_extra_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     t = spark.table(stored_profiles(spark, data_dir, db))
     s = spark.table(stored_latest_changes(spark, data_dir, db))
+    t, s = t.hint("merge"), s.hint("merge")
     j = t.join(s, (t[KEY] == s[KEY]) & (t["nationality"] == s["nationality"]), "inner")
     return j.select(t[KEY], t["nationality"], t["uuid"].alias("target_uuid"), s["uuid"].alias("source_uuid"))
 
