@@ -102,7 +102,9 @@ def join_one_side_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     the changes are shuffled, into the table's bucket partitioning."""
     db = job_database(spark)
     t = spark.table(stored_profiles(spark, data_dir, db))
-    s = latest_changes(spark, data_dir)
+    # Hash the (reduced, one row per user) changes into the table's bucket
+    # partitioning; the table's buckets then line up with it unmoved.
+    s = latest_changes(spark, data_dir).repartition(BUCKETS, KEY)
     return _pair_join(t, s, "left", "colocated")
 
 
