@@ -69,10 +69,12 @@ def latest_by_batch_order(
     feed rows of batches it lacks are ignored.  Applying batches one after
     another, each reduced to its latest change per key, leaves every key
     with the latest change of the last batch that holds it; this computes
-    that in one aggregation instead of one merge per batch.  The batch log
-    is small (one row per batch), so it is joined by broadcast.
+    that in one aggregation instead of one merge per batch.  The batch order
+    has one row per batch; adaptive execution broadcasts it once its
+    measured size is under the broadcast threshold, and joins it by key
+    otherwise.
     """
-    ordered = feed.join(F.broadcast(batch_order.select(batch_column, "apply_order")), batch_column)
+    ordered = feed.join(batch_order.select(batch_column, "apply_order"), batch_column)
     cols = feed.columns
     packed = F.struct(
         F.col("apply_order"), F.col("changed_at"), F.col("update_id"),

@@ -52,7 +52,9 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival, and messages more than a day late."""
     job_database(spark)
     arrivals = read_load_batches(spark, data_dir).groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    msgs = _messages(spark, data_dir).join(F.broadcast(arrivals), "batch_id", "left")
+    # One row per batch: adaptive execution broadcasts it once its measured
+    # size is under the broadcast threshold.
+    msgs = _messages(spark, data_dir).join(arrivals, "batch_id", "left")
     lag = F.floor(
         (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000)
     ).cast("bigint")

@@ -73,6 +73,8 @@ def run_hourly_counts(spark: SparkSession, landing_dir: str, output_dir: str, ch
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        # An empty epoch (one that only advances the watermark) still writes
+        # its empty folder, so a replay finds the same output.
         partial = batch.groupBy(F.date_trunc("hour", "changed_at").alias("window_start"), KEY).agg(
             F.count(F.lit(1)).alias("updates")
         )
@@ -109,10 +111,16 @@ def run_latest_state(spark: SparkSession, landing_dir: str, state_table: str, ch
     columns = [KEY, "update_id", "name", "uuid", "nationality", "changed_at"]
 
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        new = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()).select(*columns), KEY)
-        stored = batch.sparkSession.table(state_table)
-        both = changes.latest_per_key(stored.unionByName(new), KEY)
-        tables.rewrite_table(batch.sparkSession, state_table, both)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            new = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()).select(*columns), KEY)
+            stored = batch.sparkSession.table(state_table)
+            both = changes.latest_per_key(stored.unionByName(new), KEY)
+            tables.rewrite_table(batch.sparkSession, state_table, both)
+        finally:
+            batch.unpersist()
 
     if not spark.catalog.tableExists(state_table):
         schema = UPDATE_SCHEMA
@@ -142,6 +150,8 @@ def run_profile_upsert(
         session = batch.sparkSession
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             bad = batch.where(F.col(KEY).isNull()).withColumn("epoch", F.lit(epoch_id))
             if not session.catalog.tableExists(quarantine_table):
                 bad.limit(0).write.partitionBy("epoch").saveAsTable(quarantine_table)
