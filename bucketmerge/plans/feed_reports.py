@@ -66,6 +66,36 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LAG_QUANTILES = [0.5, 0.9, 0.99]
+
+
+def feed_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival: messages, approximate 50th, 90th and 99th
+    percentiles and the maximum of their lag (arrival minus change time, in
+    whole seconds), to size the streaming watermark from the data.
+
+    Percentiles come from ``percentile_approx`` (bounded memory per day,
+    rank error under 0.01% of the day's messages).
+    """
+    job_database(spark)
+    arrivals = read_load_batches(spark, data_dir).groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+    msgs = _messages(spark, data_dir).join(arrivals, "batch_id")
+    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000)).cast("bigint")
+    per_day = msgs.withColumn("_lag", lag).groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.percentile_approx("_lag", LAG_QUANTILES, 10_000).alias("_p"),
+        F.max("_lag").alias("max_lag_seconds"),
+    )
+    return per_day.select(
+        "day",
+        "updates",
+        F.col("_p")[0].alias("p50_lag_seconds"),
+        F.col("_p")[1].alias("p90_lag_seconds"),
+        F.col("_p")[2].alias("p99_lag_seconds"),
+        "max_lag_seconds",
+    )
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: rows, messages, copies, keyless rows, users, and how many
     of them the profile table already has."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bucketmerge.operators import changes, merge, tables
+from bucketmerge.operators import changes, joins, merge, tables
 from bucketmerge.plans.common import (
     BUCKETS,
     KEY,
@@ -72,6 +72,21 @@ def merge_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(KEY, "source_rows")
 
 
+def merge_conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw feed row of a key that would break a merge of the raw feed
+    (a stored key with more than one feed row), for quarantine or review.
+
+    Conflicting keys are one row each, but the feed rows of a hot key are
+    many, so the rows are matched with a salted join that spreads hot keys
+    over several tasks.
+    """
+    job_database(spark)
+    feed = read_profile_updates(spark, data_dir)
+    conflicts = merge.merge_conflicts(read_user_profiles(spark, data_dir), feed, KEY)
+    rows = joins.salted_join(feed.select("update_id", "batch_id", KEY, "changed_at"), conflicts, KEY, "inner")
+    return rows.select("update_id", "batch_id", KEY, "changed_at", "source_rows")
+
+
 def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what an upsert of the latest changes does to the table."""
     job_database(spark)

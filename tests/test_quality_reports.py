@@ -93,3 +93,34 @@ def test_profile_cleansing_rules(spark, data_root):
     )
     got = sorted((tuple(r) for r in quality.profile_cleansing(spark, folder).collect()), key=repr)
     assert got == expected
+
+
+def test_feed_lag_percentiles_against_exact_ranks(spark, data_root):
+    import datetime as dt
+
+    from bucketmerge.plans import feed_reports
+    from bucketmerge.sources import read_load_batches
+
+    folder = f"{data_root}/sf0.01"
+    arrivals = {}
+    for r in read_load_batches(spark, folder).collect():
+        if r.batch_id not in arrivals or r.received_at < arrivals[r.batch_id]:
+            arrivals[r.batch_id] = r.received_at
+    messages = {(r.update_id, r.batch_id, r.changed_at) for r in read_profile_updates(spark, folder).collect()}
+    lags = defaultdict(list)
+    for _, batch, changed in messages:
+        received = arrivals.get(batch)
+        if received is None:
+            continue
+        micros = (received - changed) // dt.timedelta(microseconds=1)
+        lags[received.date()].append(micros // 1_000_000)
+    got = feed_reports.feed_lag_percentiles(spark, folder).collect()
+    assert {r.day for r in got} == set(lags)
+    for r in got:
+        values = sorted(lags[r.day])
+        n = len(values)
+        assert r.updates == n and r.max_lag_seconds == values[-1]
+        for q, v in ((0.5, r.p50_lag_seconds), (0.9, r.p90_lag_seconds), (0.99, r.p99_lag_seconds)):
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1
