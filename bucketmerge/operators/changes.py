@@ -109,14 +109,25 @@ def validity_history(
     (key, slice).  A hot key is thus spread over its slices, and the second
     window sees at most one row per slice.
     """
-    versions = dedupe_messages(feed.where(F.col(key).isNotNull()), id_column, None)
-    versions = versions.withColumn("_slice", F.date_trunc(slice_unit, F.col(time_column)))
+    # One shuffle by (key, slice) serves the deduplication (its grouping
+    # keys include both), the per-slice window and the slice minimum.
+    sliced = (
+        feed.where(F.col(key).isNotNull())
+        .withColumn("_slice", F.date_trunc(slice_unit, F.col(time_column)))
+        .repartition(key, "_slice")
+    )
+    versions = dedupe_messages(sliced, id_column, None)
     in_slice = Window.partitionBy(key, "_slice").orderBy(time_column, id_column)
-    versions = versions.withColumn("_next_in_slice", F.lead(time_column).over(in_slice))
-    firsts = versions.groupBy(key, "_slice").agg(F.min(time_column).alias("_first"))
+    versions = versions.withColumns(
+        {
+            "_next_in_slice": F.lead(time_column).over(in_slice),
+            "_pos_in_slice": F.row_number().over(in_slice),
+        }
+    )
+    firsts = versions.where(F.col("_pos_in_slice") == 1).select(key, "_slice", F.col(time_column).alias("_first"))
     by_slice = Window.partitionBy(key).orderBy("_slice")
     firsts = firsts.withColumn("_next_slice_first", F.lead("_first").over(by_slice)).drop("_first")
-    joined = versions.join(firsts, [key, "_slice"])
+    joined = versions.drop("_pos_in_slice").join(firsts, [key, "_slice"])
     valid_to = F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))
     payload = [c for c in feed.columns if c not in (key, time_column, id_column)]
     return joined.select(
