@@ -21,6 +21,8 @@ and only swap it in after the write succeeded, so the target is unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,20 +143,25 @@ def merge_into(
     tables.swap_in(spark, table, staging)
 
 
-def merge_into_touched_buckets(
+def rewrite_touched_buckets(
     spark: SparkSession,
     table: str,
     source: DataFrame,
     key: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     bucket_column: str = "bucket",
 ) -> None:
-    """Upsert that rewrites only the buckets the source touches.
+    """Replace only the buckets of ``table`` that ``source`` touches with
+    ``combine(stored rows of those buckets, source)``.
 
     For tables partitioned by a column holding the bucket id (one folder per
-    bucket).  The touched bucket ids (at most the bucket count, so they are
-    safely collected) select the target partitions to read; the merged
-    rows replace exactly those partitions through a dynamic partition
-    overwrite.  Files of other buckets are neither read nor rewritten.
+    bucket, bucketed on ``key`` inside; see
+    ``tables.create_bucket_partitioned_table``).  The touched bucket ids (at
+    most the bucket count, so they are safely collected) select the
+    partitions to read; the combined rows replace exactly those partitions
+    through a dynamic partition overwrite, which commits all of them or
+    none.  Files of other buckets are neither read nor rewritten, so the
+    cost of an update follows the buckets it touches, not the table size.
     """
     layout = tables.table_layout(spark, table)
     n = layout.num_buckets
@@ -163,12 +170,24 @@ def merge_into_touched_buckets(
         return
     data_columns = [f.name for f in layout.schema.fields if f.name != bucket_column]
     target = spark.table(table).where(F.col(bucket_column).isin(touched)).select(*data_columns)
-    merged = upsert(target, source, key).withColumn(bucket_column, bucket_id(key, n))
-    rows = tables.bind_by_name(merged, layout.schema).repartition(n, key)
+    combined = combine(target, source).withColumn(bucket_column, bucket_id(key, n))
+    rows = tables.bind_by_name(combined, layout.schema).repartition(n, key)
     with tables.session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(table, overwrite=True)
 
 
+def merge_into_touched_buckets(
+    spark: SparkSession,
+    table: str,
+    source: DataFrame,
+    key: str,
+    bucket_column: str = "bucket",
+) -> None:
+    """Upsert ``source`` into a bucket-partitioned table, rewriting only the
+    buckets it touches (``rewrite_touched_buckets`` with ``upsert``)."""
+    rewrite_touched_buckets(spark, table, source, key, lambda t, s: upsert(t, s, key), bucket_column)
+
+
 def _differs(a: str, b: str) -> F.Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 

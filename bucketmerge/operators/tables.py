@@ -84,6 +84,24 @@ def create_bucketed_table(
     )
 
 
+def create_bucket_partitioned_table(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    bucket_by: str,
+    num_buckets: int,
+    bucket_column: str = "bucket",
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Create a bucketed table that also keeps each bucket in a folder of
+    its own (partitioned by an int column ``bucket_column`` holding the
+    bucket id), so single buckets can be replaced without touching the
+    others.  Joins on ``bucket_by`` still see the bucket layout."""
+    fields = [f for f in schema.fields if f.name != bucket_column]
+    full = T.StructType(fields + [T.StructField(bucket_column, T.IntegerType())])
+    create_bucketed_table(spark, name, full, bucket_by, num_buckets, properties, [bucket_column])
+
+
 def table_layout(spark: SparkSession, name: str) -> TableLayout:
     """Schema, bucket spec, partition columns and user properties of a table."""
     columns = spark.catalog.listColumns(name)

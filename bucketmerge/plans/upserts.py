@@ -8,7 +8,6 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bucketmerge.operators import changes, joins, merge, tables
 from bucketmerge.plans.common import (
@@ -120,10 +119,7 @@ def merge_touched_buckets_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     db = job_database(spark)
     name = f"{db}.user_profiles"
-    schema = T.StructType(
-        list(read_user_profiles(spark, data_dir).schema.fields) + [T.StructField("bucket", T.IntegerType())]
-    )
-    tables.create_bucketed_table(spark, name, schema, KEY, BUCKETS, partition_by=["bucket"])
+    tables.create_bucket_partitioned_table(spark, name, read_user_profiles(spark, data_dir).schema, KEY, BUCKETS)
     tables.append(read_user_profiles(spark, data_dir), name, fanout=False, bucket_value_column="bucket")
     source = latest_changes(spark, data_dir).where(F.col(KEY) == 1000)
     merge.merge_into_touched_buckets(spark, name, source, KEY, bucket_column="bucket")

@@ -99,33 +99,37 @@ def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def run_latest_state(spark: SparkSession, landing_dir: str, state_table: str, checkpoint: str) -> None:
+def run_latest_state(
+    spark: SparkSession, landing_dir: str, state_table: str, checkpoint: str, num_buckets: int = 4
+) -> None:
     """Process all landed, unprocessed files into the per-user latest-change
-    table ``state_table`` (bucketed on user_id; created if absent).
-
-    Each micro-batch's kept, keyed messages are reduced to one row per user,
-    then merged into the table keeping, per user, the greater of the stored
-    and the new change by (changed_at, update_id).  Replaying an epoch
-    merges the same rows again, which changes nothing.
+    table ``state_table`` (created if absent: bucketed on user_id, one
+    folder per bucket).
+
+    Each micro-batch's kept, keyed messages are reduced to one row per user;
+    only the buckets holding those users are read, combined with them
+    (keeping per user the greater change by changed_at, then update_id) and
+    replaced.  Replaying an epoch combines the same rows again, which
+    changes nothing.
     """
     columns = [KEY, "update_id", "name", "uuid", "nationality", "changed_at"]
 
+    def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return changes.latest_per_key(stored.unionByName(new.select(*stored.columns)), KEY)
+
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
             if batch.isEmpty():
                 return
             new = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()).select(*columns), KEY)
-            stored = batch.sparkSession.table(state_table)
-            both = changes.latest_per_key(stored.unionByName(new), KEY)
-            tables.rewrite_table(batch.sparkSession, state_table, both)
+            merge.rewrite_touched_buckets(batch.sparkSession, state_table, new, KEY, keep_latest)
         finally:
             batch.unpersist()
 
     if not spark.catalog.tableExists(state_table):
-        schema = UPDATE_SCHEMA
-        fields = [schema[c] for c in columns]
-        tables.create_bucketed_table(spark, state_table, T.StructType(fields), KEY, 4)
+        schema = T.StructType([UPDATE_SCHEMA[c] for c in columns])
+        tables.create_bucket_partitioned_table(spark, state_table, schema, KEY, num_buckets)
     kept = kept_messages(read_feed_stream(spark, landing_dir))
     _run(kept.writeStream.foreachBatch(merge_epoch), checkpoint)
     # Micro-batches run in a session of their own; drop this session's
@@ -133,6 +137,11 @@ def run_latest_state(spark: SparkSession, landing_dir: str, state_table: str, ch
     spark.catalog.refreshTable(state_table)
 
 
+def read_latest_state(spark: SparkSession, state_table: str) -> DataFrame:
+    """The per-user latest changes kept by ``run_latest_state``."""
+    return spark.table(state_table).drop("bucket")
+
+
 def run_profile_upsert(
     spark: SparkSession, landing_dir: str, target_table: str, quarantine_table: str, checkpoint: str
 ) -> None:
@@ -140,7 +149,10 @@ def run_profile_upsert(
 
     Per micro-batch: rows without a key go to ``quarantine_table``; the rest
     are reduced to each user's latest change in the batch and merged into
-    the bucketed target (a staging write swapped in on success).  A user's
+    the bucketed target.  A target partitioned by bucket id (see
+    ``tables.create_bucket_partitioned_table``) has only the touched
+    buckets rewritten; a plain bucketed target is rewritten through a
+    staging table swapped in on success.  A user's
     final values come from the last micro-batch holding it.  Re-applying a
     replayed epoch gives the same table, and the quarantine write of an
     epoch replaces its own earlier rows.
@@ -158,7 +170,10 @@ def run_profile_upsert(
             with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 bad.write.insertInto(quarantine_table, overwrite=True)
             source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)
-            merge.merge_into(session, target_table, source, KEY, strategy="target_layout")
+            if "bucket" in tables.table_layout(session, target_table).partition_columns:
+                merge.merge_into_touched_buckets(session, target_table, source, KEY)
+            else:
+                merge.merge_into(session, target_table, source, KEY, strategy="target_layout")
         finally:
             batch.unpersist()
 

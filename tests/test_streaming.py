@@ -67,7 +67,7 @@ def test_latest_state_and_profile_upsert(spark):
     for rows in BATCHES:
         land(spark, landing, rows)
         feed_stream.run_latest_state(spark, landing, state, ckpt)
-    got = {(r.user_id, r.update_id) for r in spark.table(state).collect()}
+    got = {(r.user_id, r.update_id) for r in feed_stream.read_latest_state(spark, state).collect()}
     assert got == {(7, 3), (8, 2), (9, 6)}
 
     target = f"{db}.profiles"
@@ -84,3 +84,24 @@ def test_latest_state_and_profile_upsert(spark):
     # User 8's last micro-batch holds the late row, so it wins.
     assert rows == bag([(7, "c"), (7, "c"), (None, "x"), (8, "late"), (9, "d")])
     assert spark.table(f"{db}.quarantine").where(F.col("update_id") == 4).count() == 1
+
+
+def test_profile_upsert_rewrites_only_touched_buckets(spark):
+    from bucketmerge.functions.buckets import bucket_id
+
+    config.prepare_session(spark)
+    db = config.fresh_database(spark, prefix="stream")
+    target = f"{db}.profiles_by_bucket"
+    tables.create_bucket_partitioned_table(spark, target, PROFILE_SCHEMA, "user_id", 4)
+    # Made-up stored profiles spread over all four buckets.
+    start = spark.createDataFrame([(k, "old", None, None) for k in range(1, 41)], PROFILE_SCHEMA)
+    tables.append(start, target, fanout=False, bucket_value_column="bucket")
+    before = {r.file_path for r in tables.table_files(spark, target).collect()}
+    landing, _, ckpt = paths(spark)
+    land(spark, landing, [msg(1, 1, 7, 0, "new")])
+    feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
+    touched = spark.range(1).select(bucket_id(F.lit(7).cast("bigint"), 4)).first()[0]
+    after = {r.file_path for r in tables.table_files(spark, target).collect()}
+    assert {f for f in before if f"bucket={touched}/" not in f} <= after
+    rows = bag(spark.table(target).select("user_id", "name").collect())
+    assert rows == bag([(k, "new" if k == 7 else "old") for k in range(1, 41)])
