@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketmerge.functions.text import canonical_category, category_lookup, is_strict_uuid_v4
@@ -179,8 +179,7 @@ def top_updated_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     """The ``k`` users with the most messages, ties by smaller id."""
     job_database(spark)
     top = updates_per_user(read_profile_updates(spark, data_dir)).orderBy(F.desc("updates"), F.asc(KEY)).limit(k)
-    from pyspark.sql import Window
-
+    # The window numbers the k rows left after the top-k, in one small task.
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("updates"), F.asc(KEY))).cast("int").alias("rank"),
         KEY,

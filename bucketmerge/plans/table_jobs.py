@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 
 from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
-from bucketmerge.plans.common import BUCKETS, KEY, job_database, store, stored_profiles
+from bucketmerge.plans.common import BUCKETS, KEY, job_database, stored_profiles
 from bucketmerge.sources import (
-    PROFILE_COLUMNS,
     PROFILE_SCHEMA,
     read_profile_updates,
     read_table_settings,

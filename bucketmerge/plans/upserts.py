@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bucketmerge.operators import changes, joins, merge, tables
@@ -47,9 +47,9 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge with only the update clause: matched rows take the source's
     values; nothing is inserted.  Computed lazily as a left join."""
-    config_db = job_database(spark)
-    target = stored_profiles(spark, data_dir, config_db)
-    source = stored_latest_changes(spark, data_dir, config_db)
+    db = job_database(spark)
+    target = stored_profiles(spark, data_dir, db)
+    source = stored_latest_changes(spark, data_dir, db)
     return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False)
 
 
@@ -170,16 +170,10 @@ def batch_apply_order(load_log: DataFrame, committed: bool) -> DataFrame:
         )
         .where((F.col("_last.status") == "committed") == F.lit(committed))
     )
-    order = F.row_number().over(tables_window_order())
+    order = F.row_number().over(Window.orderBy("received_at", "batch_id"))
     return latest.select("batch_id", "received_at", order.alias("apply_order"))
 
 
-def tables_window_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("received_at", "batch_id")
-
-
 def replay_committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the profile table from the stored table and the committed
     batches, applied in arrival order.

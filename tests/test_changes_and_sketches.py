@@ -1,7 +1,6 @@
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from bucketmerge.operators import changes, sketches
 from bucketmerge.sources import UPDATE_SCHEMA
