@@ -45,8 +45,17 @@ def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return stream.withWatermark("changed_at", delay).dropDuplicates(["update_id", "changed_at"])
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a query until everything landed so far is processed.
+
+    No-data micro-batches stay on: after the last data batch of a run Spark
+    then commits one more batch that records the advanced watermark, so a
+    restarted query drops late rows exactly as an uninterrupted one would.
+    Without it a restart would resume with the watermark of the previous
+    batch and let late rows through.
+    """
+    with tables.session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -57,7 +66,7 @@ def run_dedupe(spark: SparkSession, landing_dir: str, output_dir: str, checkpoin
     to a Parquet file sink (columns update_id, batch_id, user_id,
     changed_at)."""
     kept = kept_messages(read_feed_stream(spark, landing_dir)).select("update_id", "batch_id", KEY, "changed_at")
-    _run(kept.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint)
+    _run(spark, kept.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint)
 
 
 def read_dedupe_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -81,7 +90,7 @@ def run_hourly_counts(spark: SparkSession, landing_dir: str, output_dir: str, ch
         partial.write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id}")
 
     kept = kept_messages(read_feed_stream(spark, landing_dir))
-    _run(kept.writeStream.foreachBatch(write_epoch), checkpoint)
+    _run(spark, kept.writeStream.foreachBatch(write_epoch), checkpoint)
 
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -131,7 +140,7 @@ def run_latest_state(
         schema = T.StructType([UPDATE_SCHEMA[c] for c in columns])
         tables.create_bucket_partitioned_table(spark, state_table, schema, KEY, num_buckets)
     kept = kept_messages(read_feed_stream(spark, landing_dir))
-    _run(kept.writeStream.foreachBatch(merge_epoch), checkpoint)
+    _run(spark, kept.writeStream.foreachBatch(merge_epoch), checkpoint)
     # Micro-batches run in a session of their own; drop this session's
     # cached file listing of the rewritten table.
     spark.catalog.refreshTable(state_table)
@@ -177,5 +186,5 @@ def run_profile_upsert(
         finally:
             batch.unpersist()
 
-    _run(read_feed_stream(spark, landing_dir).writeStream.foreachBatch(upsert_epoch), checkpoint)
+    _run(spark, read_feed_stream(spark, landing_dir).writeStream.foreachBatch(upsert_epoch), checkpoint)
     spark.catalog.refreshTable(target_table)

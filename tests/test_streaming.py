@@ -105,3 +105,17 @@ def test_profile_upsert_rewrites_only_touched_buckets(spark):
     assert {f for f in before if f"bucket={touched}/" not in f} <= after
     rows = bag(spark.table(target).select("user_id", "name").collect())
     assert rows == bag([(k, "new" if k == 7 else "old") for k in range(1, 41)])
+
+
+def test_watermark_survives_restarts_whatever_the_session_says(spark):
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(key, "false")
+    try:
+        landing, out, ckpt = paths(spark)
+        for rows in BATCHES:
+            land(spark, landing, rows)
+            feed_stream.run_dedupe(spark, landing, out, ckpt)
+    finally:
+        spark.conf.unset(key)
+    got = {r.update_id for r in feed_stream.read_dedupe_output(spark, out).collect()}
+    assert 5 not in got
