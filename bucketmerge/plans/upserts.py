@@ -261,13 +261,17 @@ def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     db = job_database(spark)
     source = stored_latest_changes(spark, data_dir, db)
-    results = {}
+    results, seconds = {}, []
     for mode in ("shuffled", "colocated"):
         target = stored_profiles(spark, data_dir, db, name=f"user_profiles_{mode}")
         start = time.perf_counter()
         merge.merge_into(spark, target, spark.table(source), KEY, strategy=mode)
-        log.info("merge in %s mode took %.3f s", mode, time.perf_counter() - start)
+        elapsed = time.perf_counter() - start
+        log.info("merge in %s mode took %.3f s", mode, elapsed)
+        seconds.append((mode, elapsed))
         results[mode] = spark.table(target)
+    # Wall times of both runs, kept next to their results.
+    spark.createDataFrame(seconds, "mode string, wall_seconds double").write.saveAsTable(f"{db}.merge_mode_timings")
 
     def counted(df: DataFrame, tag: str) -> DataFrame:
         return df.groupBy(*PROFILE_COLUMNS).agg(F.count(F.lit(1)).alias(tag))
