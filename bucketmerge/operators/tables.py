@@ -148,17 +148,45 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+def schema_alignment(source: T.StructType, target: T.StructType) -> list[tuple]:
+    """Compare two schemas by column name, ignoring case.
+
+    One tuple per column name in either schema: (lower-case name, target
+    type, source type, status) with status ``match``, ``type_differs``,
+    ``missing_in_source`` or ``extra_in_source``; types are lower-case Spark
+    SQL type names, None where absent.
+    """
+    src = {f.name.lower(): f.dataType.simpleString() for f in source.fields}
+    tgt = {f.name.lower(): f.dataType.simpleString() for f in target.fields}
+    out = []
+    for name in list(tgt) + [n for n in src if n not in tgt]:
+        s, t = src.get(name), tgt.get(name)
+        if s is None:
+            status = "missing_in_source"
+        elif t is None:
+            status = "extra_in_source"
+        elif s == t:
+            status = "match"
+        else:
+            status = "type_differs"
+        out.append((name, t, s, status))
+    return out
+
+
+def check_bindable(source: T.StructType, target: T.StructType) -> None:
+    """Refuse a by-name write when a target column is missing or retyped."""
+    bad = [r for r in schema_alignment(source, target) if r[3] in ("missing_in_source", "type_differs")]
+    if bad:
+        raise ValueError(f"input does not bind to the table by name: {bad}")
+
+
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name (case-insensitive), in
-    order and cast to their types.  Extra columns are dropped; a missing
-    column is an error."""
+    order.  Extra columns are dropped; a missing column or a column of
+    another type is an error, as for ``INSERT ... BY NAME``."""
+    check_bindable(df.schema, schema)
     available = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name.lower() not in available]
-    if missing:
-        raise ValueError(f"input lacks column(s) {missing} of the table")
-    return df.select(
-        *[F.col(_quote(available[f.name.lower()])).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    return df.select(*[F.col(_quote(available[f.name.lower()])).alias(f.name) for f in schema.fields])
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:

@@ -202,8 +202,12 @@ def feed_violations(feed: DataFrame, nationality_lookup: dict[str, str]) -> Data
 
 
 def update_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct failing message with the reason it is quarantined."""
-    job_database(spark)
+    """Check every distinct message: failing ones go, with their reason, to
+    a quarantine table; passing ones to the table the merge reads.  Returns
+    the quarantined messages."""
+    db = job_database(spark)
     lookup = category_lookup(read_nationalities(spark, data_dir), "nationality")
     checked = feed_violations(_messages(spark, data_dir), lookup)
-    return checked.where(F.col("reason").isNotNull()).select("update_id", "batch_id", KEY, "reason")
+    checked.where(F.col("reason").isNotNull()).write.saveAsTable(f"{db}.profile_updates_quarantine")
+    checked.where(F.col("reason").isNull()).drop("reason").write.saveAsTable(f"{db}.profile_updates_valid")
+    return spark.table(f"{db}.profile_updates_quarantine").select("update_id", "batch_id", KEY, "reason")

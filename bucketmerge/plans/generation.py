@@ -4,6 +4,7 @@ the original end-to-end job that generates, loads and merges two tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bucketmerge.functions import generators
 from bucketmerge.operators import merge, tables
@@ -85,10 +86,18 @@ def load_synthetic_users(
 ) -> None:
     """Drop ``name`` with its files, create it in 4 buckets on user_id, set
     ``properties`` and append generated users for keys ``start`` to
-    ``end - 1`` (one file per bucket)."""
+    ``end - 1`` (one file per bucket).  The columns are filled by calling
+    the generators registered as SQL functions for ``seed``."""
     given, family, nationalities, _ = lists
-    generators.register_generators(spark, given, family, nationalities, seed)
-    users = with_profile_columns(key_range(spark, start, end), given, family, nationalities, seed)
+    names = generators.register_generators(spark, given, family, nationalities, seed)
+    uuid_fn, name_fn, nationality_fn = names
+    keys = key_range(spark, start, end)
+    users = keys.select(
+        KEY,
+        F.call_function(name_fn, F.col(KEY)).alias("name"),
+        F.call_function(uuid_fn, F.col(KEY)).alias("uuid"),
+        F.call_function(nationality_fn, F.col(KEY)).alias("nationality"),
+    )
     tables.drop_table(spark, name)
     tables.create_bucketed_table(spark, name, PROFILE_SCHEMA, KEY, BUCKETS)
     tables.set_properties(spark, name, properties or {})

@@ -142,36 +142,10 @@ def bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def schema_alignment(source: T.StructType, target: T.StructType) -> list[tuple]:
-    """Compare two schemas by column name, ignoring case."""
-    src = {f.name.lower(): f.dataType.simpleString() for f in source.fields}
-    tgt = {f.name.lower(): f.dataType.simpleString() for f in target.fields}
-    out = []
-    for name in list(tgt) + [n for n in src if n not in tgt]:
-        s, t = src.get(name), tgt.get(name)
-        if s is None:
-            status = "missing_in_source"
-        elif t is None:
-            status = "extra_in_source"
-        elif s == t:
-            status = "match"
-        else:
-            status = "type_differs"
-        out.append((name, t, s, status))
-    return out
-
-
-def check_bindable(source: T.StructType, target: T.StructType) -> None:
-    """Refuse a by-name write when a target column is missing or retyped."""
-    bad = [r for r in schema_alignment(source, target) if r[3] in ("missing_in_source", "type_differs")]
-    if bad:
-        raise ValueError(f"source does not bind to target: {bad}")
-
-
 def schema_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the feed's columns with the profile table's by name."""
     job_database(spark)
-    rows = schema_alignment(
+    rows = tables.schema_alignment(
         read_profile_updates(spark, data_dir).schema, read_user_profiles(spark, data_dir).schema
     )
     return spark.createDataFrame(

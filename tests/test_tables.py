@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
-from bucketmerge.plans import table_jobs
 from bucketmerge.sources import PROFILE_SCHEMA
 from tests.helpers import bag
 
@@ -49,6 +48,8 @@ def test_append_binds_by_name_and_refuses_missing_column(spark, db):
     assert spark.table(name).collect()[0].asDict() == {"user_id": 7, "name": "b", "uuid": "u", "nationality": "x"}
     with pytest.raises(ValueError):
         tables.append(df.drop("uuid"), name)
+    with pytest.raises(ValueError):
+        tables.append(df.withColumn("user_id", F.col("user_id").cast("string")), name)
 
 
 def test_fanout_append_has_no_sort(spark, db):
@@ -107,7 +108,7 @@ def test_schema_alignment():
 
     src = T.StructType([T.StructField("USER_ID", T.LongType()), T.StructField("name", T.IntegerType()), T.StructField("x", T.StringType())])
     tgt = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("uuid", T.StringType())])
-    rows = {r[0]: r[3] for r in table_jobs.schema_alignment(src, tgt)}
+    rows = {r[0]: r[3] for r in tables.schema_alignment(src, tgt)}
     assert rows == {"user_id": "match", "name": "type_differs", "uuid": "missing_in_source", "x": "extra_in_source"}
     with pytest.raises(ValueError):
-        table_jobs.check_bindable(src, tgt)
+        tables.check_bindable(src, tgt)
