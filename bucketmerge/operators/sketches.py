@@ -53,14 +53,18 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame
     summaries = df.select(column).mapInPandas(
         lambda it: _misra_gries(it, column, k), f"item {item_type}, estimate long, seen long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"), F.sum("seen").alias("seen"))
-    total = merged.where(F.col("item").isNull()).select(F.col("seen").alias("_n"), F.lit(1).alias("_one"))
-    items = merged.where(F.col("item").isNotNull()).withColumn("_one", F.lit(1))
-    joined = items.join(F.broadcast(total), "_one")
-    err = F.col("_n") / F.lit(k + 1)
-    return joined.where(F.col("estimate") >= F.col("_n") * F.lit(share) - err).select(
+    # The merged summary has at most k rows per input partition; keep it so
+    # the total and the report read the data once.
+    merged = (
+        summaries.groupBy("item")
+        .agg(F.sum("estimate").alias("estimate"), F.sum("seen").alias("seen"))
+        .persist()
+    )
+    n = merged.where(F.col("item").isNull()).agg(F.sum("seen")).first()[0] or 0
+    err = n / (k + 1)
+    return merged.where(F.col("item").isNotNull() & (F.col("estimate") >= F.lit(n * share - err))).select(
         F.col("item").alias(column),
-        F.round(F.col("estimate") + err / 2).cast("bigint").alias("estimated_rows"),
+        F.round(F.col("estimate") + F.lit(err / 2)).cast("bigint").alias("estimated_rows"),
     )
 
 

@@ -97,16 +97,14 @@ def nationality_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = profiles.groupBy(canonical_category("nationality", lookup).alias("nationality")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    total = profiles.agg(F.count(F.lit(1)).alias("_total"), F.lit(1).alias("_one"))
+    total = profiles.count()
     categories = nat.select("nationality").distinct().unionByName(
         spark.range(1).select(F.lit(None).cast("string").alias("nationality"))
     )
     grid = categories.join(counts, categories["nationality"].eqNullSafe(counts["nationality"]), "left").select(
-        categories["nationality"], F.coalesce(counts["rows"], F.lit(0)).cast("bigint").alias("rows"), F.lit(1).alias("_one")
-    )
-    return grid.join(F.broadcast(total), "_one").select(
-        "nationality", "rows", (F.col("rows") / F.col("_total")).alias("share")
+        categories["nationality"], F.coalesce(counts["rows"], F.lit(0)).cast("bigint").alias("rows")
     )
+    return grid.select("nationality", "rows", (F.col("rows") / F.lit(float(total) if total else None)).alias("share"))
 
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
