@@ -208,6 +208,6 @@ def update_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     lookup = category_lookup(read_nationalities(spark, data_dir), "nationality")
     checked = feed_violations(_messages(spark, data_dir), lookup)
-    checked.where(F.col("reason").isNotNull()).write.saveAsTable(f"{db}.profile_updates_quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.saveAsTable(f"{db}.profile_updates_valid")
+    checked.where(F.col("reason").isNotNull()).write.format("parquet").saveAsTable(f"{db}.profile_updates_quarantine")
+    checked.where(F.col("reason").isNull()).drop("reason").write.format("parquet").saveAsTable(f"{db}.profile_updates_valid")
     return spark.table(f"{db}.profile_updates_quarantine").select("update_id", "batch_id", KEY, "reason")

@@ -138,7 +138,7 @@ def profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = stored_profiles(spark, data_dir, db)
     feed = read_profile_updates(spark, data_dir)
     quarantine = f"{db}.profile_updates_quarantine"
-    feed.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_user_id")).write.saveAsTable(quarantine)
+    feed.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_user_id")).write.format("parquet").saveAsTable(quarantine)
     source = store(spark, changes.latest_per_key(feed.where(F.col(KEY).isNotNull()), KEY), db, "latest_changes")
     merge.merge_into(spark, target, spark.table(source), KEY)
     return spark.table(target)
@@ -220,7 +220,7 @@ def resume_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = stored_profiles(spark, data_dir, db)
     log_rows = read_load_batches(spark, data_dir)
     log_table = f"{db}.load_batches"
-    log_rows.write.saveAsTable(log_table)
+    log_rows.write.format("parquet").saveAsTable(log_table)
     pending = batch_apply_order(spark.table(log_table), committed=False)
     next_attempt = spark.table(log_table).groupBy("batch_id").agg(
         (F.max("attempt") + 1).alias("attempt"),
@@ -271,7 +271,7 @@ def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds.append((mode, elapsed))
         results[mode] = spark.table(target)
     # Wall times of both runs, kept next to their results.
-    spark.createDataFrame(seconds, "mode string, wall_seconds double").write.saveAsTable(f"{db}.merge_mode_timings")
+    spark.createDataFrame(seconds, "mode string, wall_seconds double").write.format("parquet").saveAsTable(f"{db}.merge_mode_timings")
 
     def counted(df: DataFrame, tag: str) -> DataFrame:
         return df.groupBy(*PROFILE_COLUMNS).agg(F.count(F.lit(1)).alias(tag))

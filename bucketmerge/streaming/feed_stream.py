@@ -175,7 +175,7 @@ def run_profile_upsert(
                 return
             bad = batch.where(F.col(KEY).isNull()).withColumn("epoch", F.lit(epoch_id))
             if not session.catalog.tableExists(quarantine_table):
-                bad.limit(0).write.partitionBy("epoch").saveAsTable(quarantine_table)
+                bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
             with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 bad.write.insertInto(quarantine_table, overwrite=True)
             source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)
