@@ -103,17 +103,33 @@ def create_bucket_partitioned_table(
 
 
 def table_layout(spark: SparkSession, name: str) -> TableLayout:
-    """Schema, bucket spec, partition columns and user properties of a table."""
-    columns = spark.catalog.listColumns(name)
-    bucket_columns = [c.name for c in columns if c.isBucket]
-    partition_columns = [c.name for c in columns if c.isPartition]
+    """Schema, bucket spec, partition columns and user properties of a table.
+
+    Read from one ``DESCRIBE TABLE EXTENDED`` and one ``SHOW TBLPROPERTIES``.
+    """
+    bucket_columns: list[str] = []
+    partition_columns: list[str] = []
     num_buckets = None
+    section = None
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
-        if row.col_name == "Num Buckets":
+        col_name = (row.col_name or "").strip()
+        if col_name == "# col_name":
+            continue
+        if col_name.startswith("#"):
+            section = col_name
+            continue
+        if not col_name:
+            section = None
+            continue
+        if section == "# Partition Information":
+            partition_columns.append(col_name)
+        elif col_name == "Num Buckets":
             num_buckets = int(row.data_type)
+        elif col_name == "Bucket Columns":
+            bucket_columns = re.findall(r"`((?:[^`]|``)*)`", row.data_type or "")
     return TableLayout(
         schema=spark.table(name).schema,
-        bucket_columns=bucket_columns,
+        bucket_columns=[c.replace("``", "`") for c in bucket_columns],
         num_buckets=num_buckets,
         partition_columns=partition_columns,
         properties=table_properties(spark, name),
