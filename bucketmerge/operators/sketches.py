@@ -23,26 +23,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
     counters: dict = {}
-    seen = 0
     for pdf in batches:
         values = pdf[column].dropna()
-        seen += len(values)
         for value, n in values.value_counts(sort=False).items():
-            value = int(value)
+            value = value.item() if hasattr(value, "item") else value
             counters[value] = counters.get(value, 0) + int(n)
         if len(counters) > k:
             # Subtract the (k+1)-th largest count from every counter and drop
             # the ones that fall to zero or below.
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {v: c - cut for v, c in counters.items() if c > cut}
-    rows = [(v, c, 0) for v, c in counters.items()] + [(None, 0, seen)]
-    yield pd.DataFrame(rows, columns=["item", "estimate", "seen"])
+    yield pd.DataFrame(
+        {"item": list(counters), "estimate": pd.Series(list(counters.values()), dtype="int64")}
+    )
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
     """Items holding at least ``share`` of the non-null values of ``column``.
 
-    One pass over ``df`` with ``k`` counters per partition.  With
+    One pass over ``df`` with ``k`` counters per partition, plus a count of
+    the non-null values N.  With
     ``e = N / (k + 1)`` the largest undercount, an item is reported when its
     estimate reaches ``share * N - e``: every item at or above ``share`` is
     reported, and none below ``share - 2e/N``.  Estimates are returned
@@ -51,16 +51,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame
     """
     item_type = df.schema[column].dataType.simpleString()
     summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, k), f"item {item_type}, estimate long, seen long"
-    )
-    # The merged summary has at most k rows per input partition; keep it so
-    # the total and the report read the data once.
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("estimate").alias("estimate"), F.sum("seen").alias("seen"))
-        .persist()
+        lambda it: _misra_gries(it, column, k), f"item {item_type}, estimate long"
     )
-    n = merged.where(F.col("item").isNull()).agg(F.sum("seen")).first()[0] or 0
+    merged = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
+    # N, the number of non-null values: one count, a scalar for the driver.
+    n = df.where(F.col(column).isNotNull()).count()
     err = n / (k + 1)
     return merged.where(F.col("item").isNotNull() & (F.col("estimate") >= F.lit(n * share - err))).select(
         F.col("item").alias(column),

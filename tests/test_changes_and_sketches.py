@@ -79,6 +79,13 @@ def test_heavy_hitters_against_exact_counts(spark):
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
 
 
+def test_heavy_hitters_with_empty_partitions_and_text_items(spark):
+    values = ["a"] * 50 + ["b"] * 30 + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(12)
+    got = {r.k: r.estimated_rows for r in sketches.heavy_hitters(df, "k", 0.2, 10).collect()}
+    assert set(got) == {"a", "b"}
+
+
 def test_column_profile_exact(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (2, "a "), (None, "A")], "x bigint, s string")
     got = {r.column_name: (r.rows, r.nulls, r.distinct) for r in sketches.column_profile(df, "t").collect()}
