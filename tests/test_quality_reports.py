@@ -124,3 +124,16 @@ def test_feed_lag_percentiles_against_exact_ranks(spark, data_root):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.001 * n - 1 <= q * n <= hi + 0.001 * n + 1
+
+
+def test_approx_top_updated_users_against_exact_counts(spark, data_root):
+    from collections import Counter
+
+    folder = f"{data_root}/sf0.01"
+    keys = [r.user_id for r in read_profile_updates(spark, folder).select("user_id").collect() if r.user_id is not None]
+    n = len(keys)
+    exact = Counter(keys)
+    got = {r.user_id: r.estimated_rows for r in quality.approx_top_updated_users(spark, folder).collect()}
+    assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[k] >= 0.009 * n for k in got)
+    assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
