@@ -120,6 +120,11 @@ def merge_into(
     if strategy in ("colocated", "target_layout"):
         target = spark.table(table)
         aligned = True
+        if strategy == "target_layout":
+            # Hash the source into the table's bucket partitioning, so the
+            # window, the join and the write keep the table's buckets where
+            # they are and only the source moves.
+            source = source.repartition(layout.num_buckets, key)
     elif strategy == "shuffled":
         location = (
             spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
@@ -170,7 +175,8 @@ def rewrite_touched_buckets(
         return
     data_columns = [f.name for f in layout.schema.fields if f.name != bucket_column]
     target = spark.table(table).where(F.col(bucket_column).isin(touched)).select(*data_columns)
-    combined = combine(target, source).withColumn(bucket_column, bucket_id(key, n))
+    # Only the source moves: it is hashed into the table's bucket partitioning.
+    combined = combine(target, source.repartition(n, key)).withColumn(bucket_column, bucket_id(key, n))
     rows = tables.bind_by_name(combined, layout.schema).repartition(n, key)
     with tables.session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(table, overwrite=True)
