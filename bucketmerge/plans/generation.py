@@ -113,15 +113,28 @@ def synthetic_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-def synthetic_source_target_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole original job: generate a target (seed 1) and a source
-    (seed 2) over one key range, load each into a 4-bucket table (fanout on
-    for the target), and upsert the source into the target bucket by
-    bucket.  Returns the stored target."""
+def run_pipeline(spark: SparkSession, data_dir: str, join_mode: str) -> DataFrame:
+    """Generate a target (seed 1) and a source (seed 2) over one key range,
+    load each into a 4-bucket table (fanout on for the target), and upsert
+    the source into the target with ``join_mode`` (``colocated``: bucket by
+    bucket, no shuffle; ``shuffled``: layout ignored, both sides hashed by
+    key, no broadcast).  Returns the stored target."""
     db = job_database(spark)
     lists = _lists(spark, data_dir)
     source, target = f"{db}.users", f"{db}.users_target"
     load_synthetic_users(spark, source, RANGE_START, RANGE_END, SOURCE_SEED, lists)
     load_synthetic_users(spark, target, RANGE_START, RANGE_END, TARGET_SEED, lists, FANOUT)
-    merge.merge_into(spark, target, spark.table(source), KEY, strategy="colocated")
+    merge.merge_into(spark, target, spark.table(source), KEY, strategy=join_mode)
     return spark.table(target)
+
+
+def synthetic_source_target_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole original job with the co-located join."""
+    return run_pipeline(spark, data_dir, "colocated")
+
+
+def upsert_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole original job with the join mode it applies by default: a
+    shuffled sort-merge join that ignores the bucket layout and never
+    broadcasts.  Same rows as ``synthetic_source_target_merge``."""
+    return run_pipeline(spark, data_dir, "shuffled")
