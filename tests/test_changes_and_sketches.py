@@ -2,6 +2,8 @@ import datetime as dt
 from collections import Counter
 
 
+from pyspark.sql import functions as F
+
 from bucketmerge.operators import changes, sketches
 from bucketmerge.sources import UPDATE_SCHEMA
 from tests.helpers import bag
@@ -39,11 +41,7 @@ def test_dedupe_counts_copies(spark):
     assert out == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1}
 
 
-def test_validity_history_matches_brute_force(spark):
-    rows = list(ROWS)
-    # Many versions of one user across several hours, with equal times.
-    rows += [msg(100 + i, 13, 9, (i // 2) * 37) for i in range(40)]
-    got = changes.validity_history(feed(spark, rows)).select("update_id", "valid_to", "is_current").collect()
+def brute_force_history(rows):
     versions = {}
     for r in rows:
         if r[2] is not None:
@@ -57,7 +55,33 @@ def test_validity_history_matches_brute_force(spark):
         for i, r in enumerate(vs):
             nxt = vs[i + 1][6] if i + 1 < len(vs) else None
             expected.append((r[0], nxt, nxt is None))
-    assert bag(got) == bag(expected)
+    return expected
+
+
+def test_validity_history_matches_brute_force(spark):
+    rows = list(ROWS)
+    # Many versions of one user across several hours, with equal times.
+    rows += [msg(100 + i, 13, 9, (i // 2) * 37) for i in range(40)]
+    got = changes.validity_history(feed(spark, rows)).select("update_id", "valid_to", "is_current").collect()
+    assert bag(got) == bag(brute_force_history(rows))
+
+
+def test_validity_history_cuts_a_burst_into_parts(spark):
+    rows = list(ROWS)
+    # A burst: 60 versions of one user inside one hour, in runs of three
+    # equal times, plus copies and versions in the hours around it.
+    rows += [msg(200 + i, 14, 9, 120 + (i // 3)) for i in range(60)]
+    rows += [msg(200 + i, 14, 9, 120 + (i // 3)) for i in range(0, 60, 7)]
+    rows += [msg(300 + i, 15, 9, 60 + 50 * i) for i in range(6)]
+    history = changes.validity_history(feed(spark, rows), max_slice_rows=4, max_parts=8)
+    got = history.select("update_id", "valid_to", "is_current").collect()
+    assert bag(got) == bag(brute_force_history(rows))
+    cuts = changes._slice_cuts(
+        feed(spark, rows).where("user_id is not null").withColumn("_slice", F.date_trunc("hour", "changed_at")),
+        "user_id", "changed_at", 4, 8,
+    ).collect()
+    # The burst hour (and only slices over 4 rows) is cut, into at most 8 parts.
+    assert cuts and all(1 <= len(r._cuts) <= 7 for r in cuts)
 
 
 def test_latest_by_batch_order_takes_last_batch(spark):
