@@ -30,6 +30,8 @@ from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
 
 CARDINALITY_ERROR = "MERGE_CARDINALITY_VIOLATION: a target row matches more than one source row"
+# Source rows per key above which a key is kept out of the merge join.
+HOT_KEY_ROWS = 1_000_000
 
 
 def _source_side(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -47,6 +49,7 @@ def upsert(
     key: str,
     update: bool = True,
     insert: bool = True,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Rows of ``target`` after merging ``source`` on ``key``.
 
@@ -54,6 +57,16 @@ def upsert(
     columns are ignored).  ``update`` and ``insert`` switch the two
     clauses.  The result has ``target``'s columns; evaluating it raises if a
     target row matches several source rows.
+
+    A source key with more than ``hot_key_rows`` rows would put all of them
+    in one task of the join and of the cardinality count.  When updating,
+    such a key may match no target row (a match would be a cardinality
+    violation), so its rows are kept out of the join: they are inserted as
+    they are (or dropped when not inserting), and a target row with that key
+    raises.  Finding these keys costs one counting pass over the source
+    with map-side partial counts; there are fewer of them than source rows
+    divided by ``hot_key_rows``, so their list is small.  ``None`` skips the
+    pass, for sources known to hold one row per key.
     """
     if not update and not insert:
         return target
@@ -61,6 +74,27 @@ def upsert(
         src = tables.bind_by_name(source, target.schema)
         new_rows = src.join(target.select(F.col(key).alias("_t_key")), src[key] == F.col("_t_key"), "left_anti")
         return target.unionByName(new_rows)
+    hot = hot_keys(source, key, hot_key_rows) if hot_key_rows is not None else []
+    if not hot:
+        return _upsert_joined(target, source, key, insert)
+    src = tables.bind_by_name(source, target.schema)
+    is_hot = F.col(key).isin(hot)
+    guarded = target.where(F.when(is_hot, F.raise_error(F.lit(CARDINALITY_ERROR))).otherwise(F.lit(True)))
+    rest = src.where(F.col(key).isNull() | ~is_hot)
+    merged = _upsert_joined(guarded, rest, key, insert)
+    if not insert:
+        return merged
+    return merged.unionByName(src.where(is_hot))
+
+
+def hot_keys(source: DataFrame, key: str, min_rows: int) -> list:
+    """Non-null keys holding more than ``min_rows`` rows of ``source``."""
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[0] for r in counts.where(F.col("_rows") > min_rows).select(key).collect()]
+
+
+def _upsert_joined(target: DataFrame, source: DataFrame, key: str, insert: bool) -> DataFrame:
+    """Update (and insert) by one join of the two sides on ``key``."""
     s = _source_side(target, source, key)
     t = target.withColumn("_t_hit", F.lit(True))
     joined = t.join(s, t[key] == s[f"_s_{key}"], "full" if insert else "left")
