@@ -129,6 +129,7 @@ def merge_into(
     update: bool = True,
     insert: bool = True,
     strategy: str = "colocated",
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> None:
     """Merge ``source`` into stored table ``table`` and commit the result.
 
@@ -149,6 +150,9 @@ def merge_into(
     properties, then swapped in.  If the write fails (for instance on a
     cardinality violation), the staging table is dropped and the target is
     left unchanged.
+
+    ``hot_key_rows`` is passed to ``upsert``: ``None`` for a source that
+    holds one row per key, which needs no search for hot keys.
     """
     layout = tables.table_layout(spark, table)
     if strategy in ("colocated", "target_layout"):
@@ -168,7 +172,7 @@ def merge_into(
         aligned = False
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    result = upsert(target, source, key, update, insert)
+    result = upsert(target, source, key, update, insert, hot_key_rows)
     staging = tables.staging_name(table, "merge")
     tables.create_table_like(spark, staging, layout)
     try:
@@ -222,10 +226,15 @@ def merge_into_touched_buckets(
     source: DataFrame,
     key: str,
     bucket_column: str = "bucket",
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> None:
     """Upsert ``source`` into a bucket-partitioned table, rewriting only the
     buckets it touches (``rewrite_touched_buckets`` with ``upsert``)."""
-    rewrite_touched_buckets(spark, table, source, key, lambda t, s: upsert(t, s, key), bucket_column)
+
+    def merge_bucket(t: DataFrame, s: DataFrame) -> DataFrame:
+        return upsert(t, s, key, hot_key_rows=hot_key_rows)
+
+    rewrite_touched_buckets(spark, table, source, key, merge_bucket, bucket_column)
 
 
 def _differs(a: str, b: str) -> F.Column:

@@ -124,7 +124,8 @@ def run_pipeline(spark: SparkSession, data_dir: str, join_mode: str) -> DataFram
     source, target = f"{db}.users", f"{db}.users_target"
     load_synthetic_users(spark, source, RANGE_START, RANGE_END, SOURCE_SEED, lists)
     load_synthetic_users(spark, target, RANGE_START, RANGE_END, TARGET_SEED, lists, FANOUT)
-    merge.merge_into(spark, target, spark.table(source), KEY, strategy=join_mode)
+    # The generated source has one row per key: no hot keys to look for.
+    merge.merge_into(spark, target, spark.table(source), KEY, strategy=join_mode, hot_key_rows=None)
     return spark.table(target)
 
 

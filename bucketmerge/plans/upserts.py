@@ -1,4 +1,8 @@
-"""Upsert jobs: load changes into the stored profile table and report on it."""
+"""Upsert jobs: load changes into the stored profile table and report on it.
+
+Every source merged here is first reduced to one row per user, so the
+merges skip the search for hot source keys (``hot_key_rows=None``).
+"""
 
 from __future__ import annotations
 
@@ -40,7 +44,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     target = stored_profiles(spark, data_dir, db)
     source = stored_latest_changes(spark, data_dir, db)
-    merge.merge_into(spark, target, spark.table(source), KEY)
+    merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
     return spark.table(target)
 
 
@@ -50,7 +54,7 @@ def merge_update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     target = stored_profiles(spark, data_dir, db)
     source = stored_latest_changes(spark, data_dir, db)
-    return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False)
+    return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False, hot_key_rows=None)
 
 
 def merge_insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +126,7 @@ def merge_touched_buckets_only(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.create_bucket_partitioned_table(spark, name, read_user_profiles(spark, data_dir).schema, KEY, BUCKETS)
     tables.append(read_user_profiles(spark, data_dir), name, fanout=False, bucket_value_column="bucket")
     source = latest_changes(spark, data_dir).where(F.col(KEY) == 1000)
-    merge.merge_into_touched_buckets(spark, name, source, KEY, bucket_column="bucket")
+    merge.merge_into_touched_buckets(spark, name, source, KEY, bucket_column="bucket", hot_key_rows=None)
     return spark.table(name).select(*PROFILE_COLUMNS)
 
 
@@ -140,7 +144,7 @@ def profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = f"{db}.profile_updates_quarantine"
     feed.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_user_id")).write.format("parquet").saveAsTable(quarantine)
     source = store(spark, changes.latest_per_key(feed.where(F.col(KEY).isNotNull()), KEY), db, "latest_changes")
-    merge.merge_into(spark, target, spark.table(source), KEY)
+    merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
     return spark.table(target)
 
 
@@ -152,7 +156,7 @@ def profile_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime | Non
         instant = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
     job_database(spark)
     source = changes.latest_as_of(read_profile_updates(spark, data_dir), instant, KEY)
-    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY)
+    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, hot_key_rows=None)
 
 
 def batch_apply_order(load_log: DataFrame, committed: bool) -> DataFrame:
@@ -185,7 +189,7 @@ def replay_committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     job_database(spark)
     order = batch_apply_order(read_load_batches(spark, data_dir), committed=True)
     source = changes.latest_by_batch_order(read_profile_updates(spark, data_dir), order, KEY)
-    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY)
+    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, hot_key_rows=None)
 
 
 def pending_batches_for_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +236,7 @@ def resume_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = store(spark, changes.latest_by_batch_order(feed, pending, KEY), db, "pending_changes")
     status = "committed"
     try:
-        merge.merge_into(spark, target, spark.table(source), KEY)
+        merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
     except Exception:
         status = "failed"
         raise
@@ -265,7 +269,7 @@ def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for mode in ("shuffled", "colocated"):
         target = stored_profiles(spark, data_dir, db, name=f"user_profiles_{mode}")
         start = time.perf_counter()
-        merge.merge_into(spark, target, spark.table(source), KEY, strategy=mode)
+        merge.merge_into(spark, target, spark.table(source), KEY, strategy=mode, hot_key_rows=None)
         elapsed = time.perf_counter() - start
         log.info("merge in %s mode took %.3f s", mode, elapsed)
         seconds.append((mode, elapsed))

@@ -178,11 +178,11 @@ def run_profile_upsert(
                 bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
             with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 bad.write.insertInto(quarantine_table, overwrite=True)
-            source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)
+            source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)  # one row per key
             if "bucket" in tables.table_layout(session, target_table).partition_columns:
-                merge.merge_into_touched_buckets(session, target_table, source, KEY)
+                merge.merge_into_touched_buckets(session, target_table, source, KEY, hot_key_rows=None)
             else:
-                merge.merge_into(session, target_table, source, KEY, strategy="target_layout")
+                merge.merge_into(session, target_table, source, KEY, strategy="target_layout", hot_key_rows=None)
         finally:
             batch.unpersist()
 
