@@ -1,6 +1,6 @@
 """Physical plans of the layout-dependent jobs at sf0.01."""
 
-from bucketmerge.plans import layout_joins, upserts
+from bucketmerge.plans import feed_reports, layout_joins, upserts
 from tests.helpers import final_plan
 
 
@@ -52,3 +52,10 @@ def test_stored_merge_plan_has_no_exchange(spark, data_root):
     assert "Exchange" not in plan
     out = upserts.merge_upsert(spark, folder)
     assert out.count() > 0
+
+
+def test_history_dedupes_and_windows_on_one_shuffle(spark, data_root):
+    plan = final_plan(feed_reports.profile_history_scd2(spark, f"{data_root}/sf0.01"))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Deduplication reuses the shuffle by (user, hour): no exchange by message columns.
+    assert shuffles and not any("update_id" in line for line in shuffles)
