@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+# Most overfull slices fetched to the driver for one history.
+MAX_CUT_SLICES = 100_000
+
 
 def dedupe_messages(feed: DataFrame, id_column: str = "update_id", copies_column: str | None = "copies") -> DataFrame:
     """One row per message id, with the number of copies delivered.
@@ -109,9 +112,11 @@ def _slice_cuts(
         keyed.groupBy(key, "_slice")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > max_slice_rows)
+        .limit(MAX_CUT_SLICES + 1)
         .collect()
     )
-    if not heavy_rows:
+    # Beyond MAX_CUT_SLICES the slices stay whole: the same history, unbalanced.
+    if not heavy_rows or len(heavy_rows) > MAX_CUT_SLICES:
         return None
     schema = keyed.select(key, "_slice").schema.add("_rows", LongType())
     heavy = spark.createDataFrame(heavy_rows, schema)

@@ -32,6 +32,8 @@ from bucketmerge.operators import tables
 CARDINALITY_ERROR = "MERGE_CARDINALITY_VIOLATION: a target row matches more than one source row"
 # Source rows per key above which a key is kept out of the merge join.
 HOT_KEY_ROWS = 1_000_000
+# Most hot keys fetched to the driver for one merge.
+MAX_HOT_KEYS = 100_000
 
 
 def _source_side(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -88,9 +90,14 @@ def upsert(
 
 
 def hot_keys(source: DataFrame, key: str, min_rows: int) -> list:
-    """Non-null keys holding more than ``min_rows`` rows of ``source``."""
+    """Non-null keys holding more than ``min_rows`` rows of ``source``.
+
+    At most ``MAX_HOT_KEYS`` are fetched; beyond that the list is empty and
+    the merge keeps every key in its join, which gives the same rows.
+    """
     counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r[0] for r in counts.where(F.col("_rows") > min_rows).select(key).collect()]
+    rows = counts.where(F.col("_rows") > min_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()
+    return [r[0] for r in rows] if len(rows) <= MAX_HOT_KEYS else []
 
 
 def _upsert_joined(target: DataFrame, source: DataFrame, key: str, insert: bool) -> DataFrame:
