@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bucketmerge.llm import byte_repeats, word_repeats
+from bucketmerge.llm import byte_repeats, near_duplicates, word_repeats
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier documents hold."""
     return byte_repeats.remove_repeated_bytes(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
