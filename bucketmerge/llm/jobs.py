@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bucketmerge.llm import byte_repeats, near_duplicates, word_repeats
+from bucketmerge.llm import quality as quality_model
+from bucketmerge.llm import toxicity as toxicity_model
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +27,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def _outside(parts: int, part: int) -> Column:
+    """Whether crc32 of the id as text leaves another remainder than ``part``: those rows may be learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) != part
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be toxic, learned from two thirds of the labels."""
+    labels = read(spark, data_dir, "labels").select("doc_id", "toxic").where(_outside(3, 1))
+    scored = toxicity_model.score_toxicity(read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (~_outside(3, 1)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be of good quality, learned from four fifths of the labels."""
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality").where(_outside(5, 0))
+    scored = quality_model.score_quality(read(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (~_outside(5, 0)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
