@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketmerge.llm import byte_repeats, near_duplicates, word_repeats
+from bucketmerge.llm import byte_repeats, language_model, near_duplicates, word_repeats
 from bucketmerge.llm import quality as quality_model
 from bucketmerge.llm import toxicity as toxicity_model
 
@@ -46,3 +46,10 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").select("doc_id", "quality").where(_outside(5, 0))
     scored = quality_model.score_quality(read(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", (~_outside(5, 0)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from six sevenths of the documents."""
+    docs = read(spark, data_dir, "documents")
+    scored = language_model.score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 7 <> 2")
+    return scored.select("doc_id", (~_outside(7, 2)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
