@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bucketmerge.llm import byte_repeats, language_model, near_duplicates, word_repeats
+from bucketmerge.llm import byte_repeats, decontamination, language_model, mixing, near_duplicates, url_filter, vector_search, word_repeats
 from bucketmerge.llm import quality as quality_model
 from bucketmerge.llm import toxicity as toxicity_model
 
@@ -53,3 +53,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scored = language_model.score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 7 <> 2")
     return scored.select("doc_id", (~_outside(7, 2)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every 20th one."""
+    return vector_search.nearest_vectors(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address may enter the corpus."""
+    labelled = spark.createDataFrame(url_filter.LABELLED_URLS, "label int, url string")
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES, labelled)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item."""
+    return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+#: Shares of all tokens that each language should have.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
+
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document to reach the target share of each language."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.mixing_rates(docs, docs.select("doc_id", "lang"), LANGUAGE_TARGETS)

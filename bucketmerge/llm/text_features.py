@@ -30,6 +30,18 @@ def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its text, its hash and its stem's hash: lower case, without marks around it; a stem is four bytes."""
+    words, cuts, begin = ta.normalised_words(ta.LOWER[data], offsets)
+    start, end = cuts[:-1], cuts[1:] - 1
+    for _ in range(3):
+        start = start + ((start < end) & PUNCTUATION[words[np.minimum(start, len(words) - 1)]])
+        end = end - ((end > start) & PUNCTUATION[words[np.maximum(end - 1, 0)]])
+    text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    stem = ta.span_hashes(words, start, np.minimum(end, start + 4)) ^ np.uint64(1)
+    return text, ta.span_hashes(words, start, end), stem
+
+
 def text_table(docs: DataFrame, features: Callable[[np.ndarray, np.ndarray], np.ndarray], id_column: str, text_column: str, label: str) -> DataFrame:
     """``doc_id`` and ``features``, stored: one pass over the texts serves training and scoring.
 

@@ -18,23 +18,11 @@ from bucketmerge.llm import text_features as tf
 SECOND_PERSON = ["you", "your", "you're", "du", "dein", "dich", "ihr", "tu", "toi", "vous", "votre", "usted", "ustedes", "eres"]
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its text, its hash and its stem's hash: lower case, without marks around it; a stem is four bytes."""
-    words, cuts, begin = ta.normalised_words(ta.LOWER[data], offsets)
-    start, end = cuts[:-1], cuts[1:] - 1
-    for _ in range(3):
-        start = start + ((start < end) & tf.PUNCTUATION[words[np.minimum(start, len(words) - 1)]])
-        end = end - ((end > start) & tf.PUNCTUATION[words[np.maximum(end - 1, 0)]])
-    text = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
-    stem = ta.span_hashes(words, start, np.minimum(end, start + 4)) ^ np.uint64(1)
-    return text, ta.span_hashes(words, start, end), stem
-
-
 def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts, and how many toxic ones, hold each term."""
     for batch in batches:
         data, offsets = ta.flat(batch["text"], " ")
-        text, word, stem = _terms(data, offsets)
+        text, word, stem = tf.plain_words(data, offsets)
         pairs = np.unique(np.stack([np.concatenate([word, stem]), np.concatenate([text, text]).astype(np.uint64)], axis=1), axis=0)
         terms, which, count = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
         toxic = np.bincount(which, batch["label"].to_numpy()[pairs[:, 1].astype(int)], len(terms))
@@ -66,10 +54,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_
     marks = marks.where("toxic >= 3").withColumn("odds", odds).where("odds > 8").orderBy(F.desc("odds"), "term").limit(lexicon).select("term").collect()
     terms = np.sort(np.array([m.term for m in marks], np.int64).view(np.uint64))
     you = " ".join(SECOND_PERSON).encode() + b" "
-    you = _terms(np.frombuffer(you, np.uint8), np.array([0, len(you)]))[1]
+    you = tf.plain_words(np.frombuffer(you, np.uint8), np.array([0, len(you)]))[1]
 
     def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        text, word, stem = _terms(data, offsets)
+        text, word, stem = tf.plain_words(data, offsets)
         n = len(offsets) - 1
         total = lambda x: np.bincount(text, x, n)
         words, size = total(None), tf.per_text(~ta.IS_SPACE[data], offsets)
