@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +156,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     def looked_up(words: bool, items: np.ndarray) -> np.ndarray:
         part = answers.filter(pa.array(answers["words"].to_numpy() == words))
         keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint64)
-        order = np.argsort(keys)
-        return np.frombuffer(b"".join(part["values"].to_pylist()), np.float64)[order][np.searchsorted(keys[order], items)]
+        return np.frombuffer(b"".join(part["values"].to_pylist()), np.float64)[pc.index_in(pa.array(items), value_set=pa.array(keys)).to_numpy()]
 
     tokens, kinds = sum(answers["tokens"].to_pylist()), sum(answers["kinds"].to_pylist())
     words, offsets = _words(docs["text"])
