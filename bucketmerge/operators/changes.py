@@ -69,7 +69,7 @@ def latest_by_batch_order(
 ) -> DataFrame:
     """The change each key ends with when batches are applied in order.
 
-    ``batch_order`` maps ``batch_column`` to an integer ``apply_order``;
+    ``batch_order`` maps ``batch_column`` to a sortable ``apply_order``;
     feed rows of batches it lacks are ignored.  Applying batches one after
     another, each reduced to its latest change per key, leaves every key
     with the latest change of the last batch that holds it; this computes

@@ -44,16 +44,16 @@ def salted_join(
     small: DataFrame,
     key: str,
     how: str = "left",
-    hot_share: float = 0.01,
     rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Join where a few keys of ``big`` hold a large share of its rows.
+    """Join where some keys of ``big`` hold far more rows than others.
 
-    Keys holding at least ``hot_share`` of ``big`` are hot; there are at
-    most ``1 / hot_share`` of them, so their list has a fixed size bound and
-    is broadcast.  A hot key's ``big`` rows are spread over
+    Keys with more than ``rows_per_task`` rows (by default the rows of
+    ``big`` over the shuffle partitions) are hot; there are at most as many
+    as tasks, so their list is broadcast.  A hot key's ``big`` rows are spread over
     ``ceil(rows / rows_per_task)`` salts by a hash of the whole row, and its
-    ``small`` rows are copied once per salt; other keys keep salt 0.  The
+    ``small`` rows are copied once per salt; other keys keep salt 0.  Rows
+    without a key match nothing and are spread in the same way.  The
     join on (key, salt) then gives each task a bounded slice of a hot key.
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
     """
@@ -64,18 +64,17 @@ def salted_join(
     if rows_per_task is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows_per_task = max(1, math.ceil(total / max(parts, 1)))
-    threshold = max(1, math.ceil(total * hot_share))
     hot = (
         big.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
+        .where(F.col("_rows") > rows_per_task)
         .select(key, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_task))).cast("int").alias("_salts"))
     )
     hot = F.broadcast(hot)
     row_hash = F.hash(*[F.col(c) for c in big.columns])
     big_salted = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")))
+        "_salt", F.when(F.col(key).isNull(), row_hash).when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")))
     ).drop("_salts")
     small_salted = small.join(hot, key, "left").withColumn(
         "_salt",

@@ -30,10 +30,6 @@ from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
 
 CARDINALITY_ERROR = "MERGE_CARDINALITY_VIOLATION: a target row matches more than one source row"
-# Source rows per key above which a key is kept out of the merge join.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys fetched to the driver for one merge.
-MAX_HOT_KEYS = 100_000
 
 
 def _source_side(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -51,7 +47,7 @@ def upsert(
     key: str,
     update: bool = True,
     insert: bool = True,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
+    one_row_per_key: bool = False,
 ) -> DataFrame:
     """Rows of ``target`` after merging ``source`` on ``key``.
 
@@ -60,44 +56,28 @@ def upsert(
     clauses.  The result has ``target``'s columns; evaluating it raises if a
     target row matches several source rows.
 
-    A source key with more than ``hot_key_rows`` rows would put all of them
-    in one task of the join and of the cardinality count.  When updating,
-    such a key may match no target row (a match would be a cardinality
-    violation), so its rows are kept out of the join: they are inserted as
-    they are (or dropped when not inserting), and a target row with that key
-    raises.  Finding these keys costs one counting pass over the source
-    with map-side partial counts; there are fewer of them than source rows
-    divided by ``hot_key_rows``, so their list is small.  ``None`` skips the
-    pass, for sources known to hold one row per key.
+    With ``one_row_per_key`` the caller declares that ``source`` holds each key
+    once; then one full join does all (and still raises if that is not so).
+    Otherwise the source is first reduced to one row and a count per key, with
+    partial aggregates, so a key with very many rows never meets in one task.
+    That reduced side updates the target; the rows of keys the target lacks,
+    and those without a key, are inserted as they are.
     """
     if not update and not insert:
         return target
+    src = tables.bind_by_name(source, target.schema)
+    if update and one_row_per_key:
+        return _upsert_joined(target, source, key, insert)
+    new_rows = src.join(target.select(F.col(key).alias("_t_key")).where("_t_key is not null").distinct().hint("merge"), src[key] == F.col("_t_key"), "left_anti")
     if not update:
-        src = tables.bind_by_name(source, target.schema)
-        new_rows = src.join(target.select(F.col(key).alias("_t_key")), src[key] == F.col("_t_key"), "left_anti")
         return target.unionByName(new_rows)
-    hot = hot_keys(source, key, hot_key_rows) if hot_key_rows is not None else []
-    if not hot:
-        return _upsert_joined(target, source, key, insert)
-    src = tables.bind_by_name(source, target.schema)
-    is_hot = F.col(key).isin(hot)
-    guarded = target.where(F.when(is_hot, F.raise_error(F.lit(CARDINALITY_ERROR))).otherwise(F.lit(True)))
-    rest = src.where(F.col(key).isNull() | ~is_hot)
-    merged = _upsert_joined(guarded, rest, key, insert)
-    if not insert:
-        return merged
-    return merged.unionByName(src.where(is_hot))
-
-
-def hot_keys(source: DataFrame, key: str, min_rows: int) -> list:
-    """Non-null keys holding more than ``min_rows`` rows of ``source``.
-
-    At most ``MAX_HOT_KEYS`` are fetched; beyond that the list is empty and
-    the merge keeps every key in its join, which gives the same rows.
-    """
-    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    rows = counts.where(F.col("_rows") > min_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()
-    return [r[0] for r in rows] if len(rows) <= MAX_HOT_KEYS else []
+    row = F.struct(*[F.col(c) for c in target.columns])
+    per_key = src.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_s_key")).agg(F.count(F.lit(1)).alias("_s_rows"), F.max(row).alias("_s"))
+    # Sort-merge joins keep tables in equal buckets where they are.
+    joined = target.join(per_key.hint("merge"), target[key] == per_key["_s_key"], "left")
+    guard = F.when(F.col("_s_rows") > 1, F.raise_error(F.lit(CARDINALITY_ERROR))).otherwise(F.lit(True))
+    updated = joined.where(guard).select(*[F.when(F.col("_s_rows").isNotNull(), F.col("_s")[c]).otherwise(F.col(c)).alias(c) for c in target.columns])
+    return updated.unionByName(new_rows) if insert else updated
 
 
 def _upsert_joined(target: DataFrame, source: DataFrame, key: str, insert: bool) -> DataFrame:
@@ -136,7 +116,7 @@ def merge_into(
     update: bool = True,
     insert: bool = True,
     strategy: str = "colocated",
-    hot_key_rows: int | None = HOT_KEY_ROWS,
+    one_row_per_key: bool = False,
 ) -> None:
     """Merge ``source`` into stored table ``table`` and commit the result.
 
@@ -158,8 +138,7 @@ def merge_into(
     cardinality violation), the staging table is dropped and the target is
     left unchanged.
 
-    ``hot_key_rows`` is passed to ``upsert``: ``None`` for a source that
-    holds one row per key, which needs no search for hot keys.
+    ``one_row_per_key`` is passed to ``upsert``.
     """
     layout = tables.table_layout(spark, table)
     if strategy in ("colocated", "target_layout"):
@@ -179,14 +158,18 @@ def merge_into(
         aligned = False
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    result = upsert(target, source, key, update, insert, hot_key_rows)
+    result = upsert(target, source, key, update, insert, one_row_per_key)
+    # Only the single join leaves each bucket's rows in one partition.
+    aligned = aligned and update and one_row_per_key
     staging = tables.staging_name(table, "merge")
     tables.create_table_like(spark, staging, layout)
     try:
         if aligned:
             tables.bind_by_name(result, layout.schema).write.insertInto(staging)
         else:
-            tables.append(result, staging, fanout=False)
+            # Both sides move, also a source that is stored in buckets.
+            with tables.session_settings(spark, {"spark.sql.sources.bucketing.enabled": str(strategy != "shuffled").lower()}):
+                tables.append(result, staging, fanout=False)
     except Exception:
         tables.drop_table(spark, staging)
         raise
@@ -222,7 +205,7 @@ def rewrite_touched_buckets(
     target = spark.table(table).where(F.col(bucket_column).isin(touched)).select(*data_columns)
     # Only the source moves: it is hashed into the table's bucket partitioning.
     combined = combine(target, source.repartition(n, key)).withColumn(bucket_column, bucket_id(key, n))
-    rows = tables.bind_by_name(combined, layout.schema).repartition(n, key)
+    rows = tables.bind_by_name(combined, layout.schema)
     with tables.session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.write.insertInto(table, overwrite=True)
 
@@ -233,13 +216,13 @@ def merge_into_touched_buckets(
     source: DataFrame,
     key: str,
     bucket_column: str = "bucket",
-    hot_key_rows: int | None = HOT_KEY_ROWS,
+    one_row_per_key: bool = False,
 ) -> None:
     """Upsert ``source`` into a bucket-partitioned table, rewriting only the
     buckets it touches (``rewrite_touched_buckets`` with ``upsert``)."""
 
     def merge_bucket(t: DataFrame, s: DataFrame) -> DataFrame:
-        return upsert(t, s, key, hot_key_rows=hot_key_rows)
+        return upsert(t, s, key, one_row_per_key=one_row_per_key)
 
     rewrite_touched_buckets(spark, table, source, key, merge_bucket, bucket_column)
 

@@ -1,65 +1,28 @@
-"""Bounded-memory summaries: heavy hitters, distinct counts, quantiles.
-
-Heavy hitters use Misra-Gries summaries (mergeable summaries, Agarwal et
-al., 2012): each partition keeps at most ``k`` counters, so a task's memory
-is bounded whatever the data; summaries of all partitions are merged by
-summing counters.  Each estimate undercounts by at most ``N / (k + 1)``.
-"""
+"""Bounded-memory summaries: heavy hitters, distinct counts, quantiles."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Python workers may not have this package installed: ship the summary code
-# with each task instead of importing it there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    counters: dict = {}
-    for pdf in batches:
-        values = pdf[column].dropna()
-        for value, n in values.value_counts(sort=False).items():
-            value = value.item() if hasattr(value, "item") else value
-            counters[value] = counters.get(value, 0) + int(n)
-        if len(counters) > k:
-            # Subtract the (k+1)-th largest count from every counter and drop
-            # the ones that fall to zero or below.
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {v: c - cut for v, c in counters.items() if c > cut}
-    yield pd.DataFrame(
-        {"item": list(counters), "estimate": pd.Series(list(counters.values()), dtype="int64")}
-    )
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
     """Items holding at least ``share`` of the non-null values of ``column``.
 
-    One pass over ``df`` with ``k`` counters per partition, plus a count of
-    the non-null values N.  With
-    ``e = N / (k + 1)`` the largest undercount, an item is reported when its
-    estimate reaches ``share * N - e``: every item at or above ``share`` is
-    reported, and none below ``share - 2e/N``.  Estimates are returned
-    re-centred (estimate + e/2), so each is within ``e/2`` of the truth.
-    Columns: ``column``, ``estimated_rows``.
+    One aggregation over ``df`` counts the values and keeps a frequent-items
+    sketch of up to ``k`` items, so memory is bounded whatever the data. With
+    more than ``k`` distinct items an estimate may be too high by a small part
+    (about 1/k) of the values. Columns: ``column``, ``estimated_rows``.
     """
-    item_type = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, k), f"item {item_type}, estimate long"
+    most = math.ceil(1 / share) + 1
+    summary = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {max(k, most)})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    merged = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
-    # N, the number of non-null values: one count, a scalar for the driver.
-    n = df.where(F.col(column).isNotNull()).count()
-    err = n / (k + 1)
-    return merged.where(F.col("item").isNotNull() & (F.col("estimate") >= F.lit(n * share - err))).select(
-        F.col("item").alias(column),
-        F.round(F.col("estimate") + F.lit(err / 2)).cast("bigint").alias("estimated_rows"),
+    items = summary.select("n", F.explode("top").alias("top"))
+    return items.where(F.col("top.count") >= F.col("n") * share).select(
+        F.col("top.item").alias(column), F.col("top.count").alias("estimated_rows")
     )
 
 

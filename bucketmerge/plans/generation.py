@@ -125,7 +125,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, join_mode: str) -> DataFram
     load_synthetic_users(spark, source, RANGE_START, RANGE_END, SOURCE_SEED, lists)
     load_synthetic_users(spark, target, RANGE_START, RANGE_END, TARGET_SEED, lists, FANOUT)
     # The generated source has one row per key: no hot keys to look for.
-    merge.merge_into(spark, target, spark.table(source), KEY, strategy=join_mode, hot_key_rows=None)
+    merge.merge_into(spark, target, spark.table(source), KEY, strategy=join_mode, one_row_per_key=True)
     return spark.table(target)
 
 

@@ -11,6 +11,7 @@ from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
 from bucketmerge.plans.common import BUCKETS, KEY, job_database, stored_profiles
 from bucketmerge.sources import (
+    file_schema,
     PROFILE_SCHEMA,
     read_profile_updates,
     read_table_settings,
@@ -30,7 +31,7 @@ def create_bucketed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     user_id and describe its columns; a second create fails."""
     db = job_database(spark)
     name = f"{db}.user_profiles_new"
-    schema = read_user_profiles(spark, data_dir).schema
+    schema = file_schema(spark, data_dir, "user_profiles")
     tables.create_bucketed_table(spark, name, schema, KEY, BUCKETS)
     return tables.describe_columns(spark, name)
 
@@ -146,7 +147,7 @@ def schema_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the feed's columns with the profile table's by name."""
     job_database(spark)
     rows = tables.schema_alignment(
-        read_profile_updates(spark, data_dir).schema, read_user_profiles(spark, data_dir).schema
+        file_schema(spark, data_dir, "profile_updates"), file_schema(spark, data_dir, "user_profiles")
     )
     return spark.createDataFrame(
         rows, "column_name string, target_type string, source_type string, status string"

@@ -1,7 +1,7 @@
 """Upsert jobs: load changes into the stored profile table and report on it.
 
 Every source merged here is first reduced to one row per user, so the
-merges skip the search for hot source keys (``hot_key_rows=None``).
+merges say so (``one_row_per_key=True``).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmerge.operators import changes, joins, merge, tables
@@ -44,7 +44,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     target = stored_profiles(spark, data_dir, db)
     source = stored_latest_changes(spark, data_dir, db)
-    merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
+    merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
     return spark.table(target)
 
 
@@ -54,7 +54,7 @@ def merge_update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     db = job_database(spark)
     target = stored_profiles(spark, data_dir, db)
     source = stored_latest_changes(spark, data_dir, db)
-    return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False, hot_key_rows=None)
+    return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False, one_row_per_key=True)
 
 
 def merge_insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def merge_touched_buckets_only(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.create_bucket_partitioned_table(spark, name, read_user_profiles(spark, data_dir).schema, KEY, BUCKETS)
     tables.append(read_user_profiles(spark, data_dir), name, fanout=False, bucket_value_column="bucket")
     source = latest_changes(spark, data_dir).where(F.col(KEY) == 1000)
-    merge.merge_into_touched_buckets(spark, name, source, KEY, bucket_column="bucket", hot_key_rows=None)
+    merge.merge_into_touched_buckets(spark, name, source, KEY, bucket_column="bucket", one_row_per_key=True)
     return spark.table(name).select(*PROFILE_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = f"{db}.profile_updates_quarantine"
     feed.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_user_id")).write.format("parquet").saveAsTable(quarantine)
     source = store(spark, changes.latest_per_key(feed.where(F.col(KEY).isNotNull()), KEY), db, "latest_changes")
-    merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
+    merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
     return spark.table(target)
 
 
@@ -156,16 +156,12 @@ def profile_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime | Non
         instant = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
     job_database(spark)
     source = changes.latest_as_of(read_profile_updates(spark, data_dir), instant, KEY)
-    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, hot_key_rows=None)
+    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, one_row_per_key=True)
 
 
 def batch_apply_order(load_log: DataFrame, committed: bool) -> DataFrame:
-    """Batches whose latest attempt is (or is not) committed, numbered in
-    the order they are applied: earliest arrival, then batch id.
-
-    The load log has one row per attempt, so it is small; the numbering is
-    a window over the whole (tiny) batch list.
-    """
+    """Batches whose latest attempt is (or is not) committed, with what
+    orders them when they are applied: earliest arrival, then batch id."""
     latest = (
         load_log.groupBy("batch_id")
         .agg(
@@ -174,7 +170,7 @@ def batch_apply_order(load_log: DataFrame, committed: bool) -> DataFrame:
         )
         .where((F.col("_last.status") == "committed") == F.lit(committed))
     )
-    order = F.row_number().over(Window.orderBy("received_at", "batch_id"))
+    order = F.struct("received_at", "batch_id")
     return latest.select("batch_id", "received_at", order.alias("apply_order"))
 
 
@@ -189,7 +185,7 @@ def replay_committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     job_database(spark)
     order = batch_apply_order(read_load_batches(spark, data_dir), committed=True)
     source = changes.latest_by_batch_order(read_profile_updates(spark, data_dir), order, KEY)
-    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, hot_key_rows=None)
+    return merge.upsert(read_user_profiles(spark, data_dir), source, KEY, one_row_per_key=True)
 
 
 def pending_batches_for_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +232,7 @@ def resume_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = store(spark, changes.latest_by_batch_order(feed, pending, KEY), db, "pending_changes")
     status = "committed"
     try:
-        merge.merge_into(spark, target, spark.table(source), KEY, hot_key_rows=None)
+        merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
     except Exception:
         status = "failed"
         raise
@@ -269,7 +265,7 @@ def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     for mode in ("shuffled", "colocated"):
         target = stored_profiles(spark, data_dir, db, name=f"user_profiles_{mode}")
         start = time.perf_counter()
-        merge.merge_into(spark, target, spark.table(source), KEY, strategy=mode, hot_key_rows=None)
+        merge.merge_into(spark, target, spark.table(source), KEY, strategy=mode, one_row_per_key=True)
         elapsed = time.perf_counter() - start
         log.info("merge in %s mode took %.3f s", mode, elapsed)
         seconds.append((mode, elapsed))

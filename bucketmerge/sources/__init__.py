@@ -8,6 +8,7 @@ from bucketmerge.sources.tables import (
     PROFILE_SCHEMA,
     SETTINGS_SCHEMA,
     UPDATE_SCHEMA,
+    file_schema,
     read_load_batches,
     read_name_words,
     read_nationalities,

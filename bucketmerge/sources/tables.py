@@ -1,8 +1,7 @@
 """Parquet readers for the profile table, its change feed and their logs.
 
-Every reader applies the table's declared schema instead of inferring one,
-so a file with a missing or retyped column fails at read time rather than
-deep inside a merge.  Reads are lazy: filters and column selections of the
+Every reader compares the file's own schema with the declared one, so a file
+with a missing or retyped column is refused instead of read as nulls.  Reads are lazy: filters and column selections of the
 caller reach the Parquet scan.
 """
 
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bucketmerge.operators.tables import check_bindable
+
 # The stored profile table: user_id is the merge key and the bucket column.
 PROFILE_SCHEMA = T.StructType(
     [
@@ -79,7 +80,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The columns that table ``name`` really has."""
+    return spark.read.parquet(table_path(data_dir, name)).schema
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    check_bindable(file_schema(spark, data_dir, name), schema)
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 

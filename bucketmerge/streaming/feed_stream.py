@@ -180,9 +180,9 @@ def run_profile_upsert(
                 bad.write.insertInto(quarantine_table, overwrite=True)
             source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)  # one row per key
             if "bucket" in tables.table_layout(session, target_table).partition_columns:
-                merge.merge_into_touched_buckets(session, target_table, source, KEY, hot_key_rows=None)
+                merge.merge_into_touched_buckets(session, target_table, source, KEY, one_row_per_key=True)
             else:
-                merge.merge_into(session, target_table, source, KEY, strategy="target_layout", hot_key_rows=None)
+                merge.merge_into(session, target_table, source, KEY, strategy="target_layout", one_row_per_key=True)
         finally:
             batch.unpersist()
 

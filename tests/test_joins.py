@@ -57,6 +57,6 @@ def test_salted_join_equals_plain_join(spark):
         "id bigint, k bigint",
     )
     small = spark.createDataFrame([(k, f"p{k}") for k in range(0, 40)] + [(5, "dup")], "k bigint, p string")
-    got = joins.salted_join(big, small, "k", "left", hot_share=0.05, rows_per_task=200)
+    got = joins.salted_join(big, small, "k", "left", rows_per_task=200)
     assert bag(got.collect()) == bag(big.join(small, "k", "left").collect())
     assert bag(joins.salted_join(big, small, "k", "inner").collect()) == bag(big.join(small, "k").collect())
