@@ -13,10 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
-
-# Most overfull slices fetched to the driver for one history.
-MAX_CUT_SLICES = 100_000
 
 
 def dedupe_messages(feed: DataFrame, id_column: str = "update_id", copies_column: str | None = "copies") -> DataFrame:
@@ -93,102 +89,46 @@ def latest_by_batch_order(
     )
 
 
-def _slice_cuts(
-    keyed: DataFrame, key: str, time_column: str, max_slice_rows: int, max_parts: int
-) -> DataFrame | None:
-    """(key, slice, cut times) for every slice over ``max_slice_rows`` rows,
-    or None when there is no such slice.
-
-    Row counts and quantile sketches are partial aggregates, so a burst is
-    never gathered in one task.  Fewer slices than the feed has rows divided
-    by ``max_slice_rows`` can be that large, so their list is small enough
-    to fetch (it is usually empty, and then no quantiles are computed).  Each
-    such slice keeps ``min(ceil(rows / max_slice_rows), max_parts) - 1`` cut
-    times, so there are fewer cut times in all than that same bound: a
-    bounded side, safe to broadcast.
-    """
-    spark = keyed.sparkSession
-    heavy_rows = (
-        keyed.groupBy(key, "_slice")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > max_slice_rows)
-        .limit(MAX_CUT_SLICES + 1)
-        .collect()
-    )
-    # Beyond MAX_CUT_SLICES the slices stay whole: the same history, unbalanced.
-    if not heavy_rows or len(heavy_rows) > MAX_CUT_SLICES:
-        return None
-    schema = keyed.select(key, "_slice").schema.add("_rows", LongType())
-    heavy = spark.createDataFrame(heavy_rows, schema)
-    fractions = [i / max_parts for i in range(1, max_parts)]
-    quantiles = (
-        keyed.join(F.broadcast(heavy), [key, "_slice"])
-        .groupBy(key, "_slice")
-        .agg(F.percentile_approx(time_column, fractions).alias("_q"), F.first("_rows").alias("_rows"))
-    )
-    parts = F.least(F.ceil(F.col("_rows") / F.lit(max_slice_rows)), F.lit(max_parts)).cast("int")
-    # Cut i of k sits at quantile i/k, which is entry i * max_parts / k of _q.
-    picked = F.transform(
-        F.sequence(F.lit(1), parts - 1),
-        lambda i: F.element_at("_q", (i * F.lit(max_parts) / parts).cast("int")),
-    )
-    return quantiles.select(key, "_slice", picked.alias("_cuts"))
-
-
 def validity_history(
     feed: DataFrame,
     key: str = "user_id",
     time_column: str = "changed_at",
     id_column: str = "update_id",
-    slice_unit: str = "hour",
-    max_slice_rows: int = 2_000_000,
-    max_parts: int = 1024,
 ) -> DataFrame:
     """Type-2 history: one version per distinct message with a non-null key.
 
     ``valid_from`` is the change time, ``valid_to`` the change time of the
     key's next version (ordered by time, then message id), null for the last
-    version, which is the only one with ``is_current``.
-
-    A window partitioned by key alone would send all versions of a hot key
-    to one task.  Instead versions are windowed per (key, time slice); the
-    last version of a slice takes the first change time of the key's next
-    non-empty slice, found by a second window over one row per
-    (key, slice).  A hot key is thus spread over its slices, and the second
-    window sees at most one row per slice.
-
-    A slice of ``slice_unit`` holding more than ``max_slice_rows`` rows (a
-    burst of one key) is cut into up to ``max_parts`` parts at approximate
-    quantiles of its change times, so that each part holds about
-    ``max_slice_rows`` rows.  Any cut into time ranges gives the same
-    history; the quantiles only balance the parts.  Rows with equal change
-    times always share a part.
+    version, which is the only one with ``is_current``.  A change without a
+    time ends nothing and has no end.
+
+    Windows only see one row per key and change time, without the payload.
+    They are cut by the clock: one finds the next time within a minute,
+    another, over one row per key and minute, the first time of the next
+    minute that has any.  So a key with very many changes is spread over its
+    minutes, however many rows it has.  Versions then look up the end of
+    their change time; those with equal times are spread by message, and
+    adaptive execution splits that join where one time has very many.
     """
-    keyed = feed.where(F.col(key).isNotNull()).withColumn("_slice", F.date_trunc(slice_unit, F.col(time_column)))
-    cuts = _slice_cuts(keyed, key, time_column, max_slice_rows, max_parts)
-    parts = [key, "_slice"]
-    if cuts is not None:
-        part = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col(time_column))), F.lit(0))
-        keyed = keyed.join(F.broadcast(cuts), [key, "_slice"], "left").withColumn("_part", part).drop("_cuts")
-        parts.append("_part")
-    # One shuffle by (key, slice[, part]) serves the deduplication (its
-    # grouping keys include them all), the per-part window and the part
-    # minimum.  Without cuts there is no part column: a constant one would be
-    # folded away and no longer match the shuffle's keys.
-    sliced = keyed.repartition(*parts)
-    versions = dedupe_messages(sliced, id_column, None)
-    in_slice = Window.partitionBy(*parts).orderBy(time_column, id_column)
-    versions = versions.withColumns(
-        {
-            "_next_in_slice": F.lead(time_column).over(in_slice),
-            "_pos_in_slice": F.row_number().over(in_slice),
-        }
+    keyed = feed.where(F.col(key).isNotNull())
+    times = (
+        keyed.where(F.col(time_column).isNotNull())
+        .groupBy(F.col(key).alias("_key"), F.col(time_column).alias("_time"))
+        .agg(F.max(id_column).alias("_last_id"))
+        .withColumn("_minute", F.date_trunc("minute", "_time"))
+    )
+    minutes = times.groupBy("_key", "_minute").agg(F.min("_time").alias("_first"))
+    next_minute = F.lead("_first").over(Window.partitionBy("_key").orderBy("_minute"))
+    next_time = F.lead("_time").over(Window.partitionBy("_key", "_minute").orderBy("_time"))
+    ends = (
+        times.withColumn("_next", next_time)
+        .join(minutes.select("_key", "_minute", next_minute.alias("_later")), ["_key", "_minute"])
+        .select("_key", "_time", "_last_id", F.coalesce("_next", "_later").alias("_end"))
     )
-    firsts = versions.where(F.col("_pos_in_slice") == 1).select(*parts, F.col(time_column).alias("_first"))
-    by_slice = Window.partitionBy(key).orderBy(*parts[1:])
-    firsts = firsts.withColumn("_next_slice_first", F.lead("_first").over(by_slice)).drop("_first")
-    joined = versions.drop("_pos_in_slice").join(firsts, parts)
-    valid_to = F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))
+    versions = dedupe_messages(keyed, id_column, None)
+    joined = versions.join(ends, (F.col(key) == F.col("_key")) & (F.col(time_column) == F.col("_time")), "left")
+    # Of versions with equal times only the last one lasts.
+    valid_to = F.when(F.col(id_column) == F.col("_last_id"), F.col("_end")).otherwise(F.col(time_column))
     payload = [c for c in feed.columns if c not in (key, time_column, id_column)]
     return joined.select(
         id_column,

@@ -66,22 +66,15 @@ def test_validity_history_matches_brute_force(spark):
     assert bag(got) == bag(brute_force_history(rows))
 
 
-def test_validity_history_cuts_a_burst_into_parts(spark):
+def test_validity_history_of_a_burst(spark):
     rows = list(ROWS)
-    # A burst: 60 versions of one user inside one hour, in runs of three
-    # equal times, plus copies and versions in the hours around it.
-    rows += [msg(200 + i, 14, 9, 120 + (i // 3)) for i in range(60)]
-    rows += [msg(200 + i, 14, 9, 120 + (i // 3)) for i in range(0, 60, 7)]
+    # A burst: 60 versions of one user, three at each time and several times
+    # within a minute, plus copies and versions in the hours around it.
+    rows += [msg(200 + i, 14, 9, 120 + (i // 3) / 4) for i in range(60)]
+    rows += [msg(200 + i, 14, 9, 120 + (i // 3) / 4) for i in range(0, 60, 7)]
     rows += [msg(300 + i, 15, 9, 60 + 50 * i) for i in range(6)]
-    history = changes.validity_history(feed(spark, rows), max_slice_rows=4, max_parts=8)
-    got = history.select("update_id", "valid_to", "is_current").collect()
+    got = changes.validity_history(feed(spark, rows)).select("update_id", "valid_to", "is_current").collect()
     assert bag(got) == bag(brute_force_history(rows))
-    cuts = changes._slice_cuts(
-        feed(spark, rows).where("user_id is not null").withColumn("_slice", F.date_trunc("hour", "changed_at")),
-        "user_id", "changed_at", 4, 8,
-    ).collect()
-    # The burst hour (and only slices over 4 rows) is cut, into at most 8 parts.
-    assert cuts and all(1 <= len(r._cuts) <= 7 for r in cuts)
 
 
 def test_latest_by_batch_order_takes_last_batch(spark):
