@@ -1,7 +1,8 @@
 """Streaming versions of the feed jobs.
 
-The change feed lands as Parquet files in a folder, one or more files per
-load batch.  Each job is a streaming query over that folder with a
+The change feed lands as Parquet files in a folder, one file per load batch.
+Every micro-batch takes one file, the oldest first, so results don't depend on
+how many had landed when a job ran.  Each job is a streaming query over that folder with a
 checkpoint, so it can be stopped and restarted at any time: Spark's offset
 and commit logs make every landed file count exactly once, and the state of
 stateful operators (deduplication keys, the event-time watermark) is
@@ -32,8 +33,8 @@ WATERMARK = "24 hours"
 
 def read_feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing folder as a stream of change messages, with the feed's
-    declared schema (files are never inferred)."""
-    return spark.readStream.schema(UPDATE_SCHEMA).parquet(landing_dir)
+    declared schema (files are never inferred), one landed file at a time."""
+    return spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
 
 
 def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -53,8 +54,17 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     restarted query drops late rows exactly as an uninterrupted one would.
     Without it a restart would resume with the watermark of the previous
     batch and let late rows through.
+
+    Where several stateful operators may follow each other, Spark compares late
+    rows with the watermark of one micro-batch earlier.  These queries have one
+    such operator, so that is turned off and a run over many files drops the same
+    rows as a run per file.
     """
-    with tables.session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+    settings = {
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    }
+    with tables.session_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -160,8 +170,7 @@ def run_profile_upsert(
     are reduced to each user's latest change in the batch and merged into
     the bucketed target.  A target partitioned by bucket id (see
     ``tables.create_bucket_partitioned_table``) has only the touched
-    buckets rewritten; a plain bucketed target is rewritten through a
-    staging table swapped in on success.  A user's
+    buckets rewritten; a plain bucketed target is rewritten as a whole.  A user's
     final values come from the last micro-batch holding it.  Re-applying a
     replayed epoch gives the same table, and the quarantine write of an
     epoch replaces its own earlier rows.

@@ -36,7 +36,7 @@ def paths(spark):
 
 
 def land(spark, landing, rows):
-    spark.createDataFrame(rows, UPDATE_SCHEMA).write.mode("append").parquet(landing)
+    spark.createDataFrame(rows, UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
 
 
 def test_dedupe_drops_late_rows_and_copies_across_restarts(spark):
@@ -119,3 +119,34 @@ def test_watermark_survives_restarts_whatever_the_session_says(spark):
         spark.conf.unset(key)
     got = {r.update_id for r in feed_stream.read_dedupe_output(spark, out).collect()}
     assert 5 not in got
+
+
+def test_a_backlog_gives_the_same_rows_as_one_run_per_batch(spark):
+    config.prepare_session(spark)
+    db = config.fresh_database(spark, prefix="stream")
+    results = []
+    for backlog in (False, True):
+        target, state = f"{db}.profiles_{backlog}", f"{db}.state_{backlog}"
+        tables.create_bucket_partitioned_table(spark, target, PROFILE_SCHEMA, "user_id", 4)
+        landing, out, ckpt = paths(spark)
+
+        def run():
+            feed_stream.run_dedupe(spark, landing, f"{out}/kept", f"{ckpt}/kept")
+            feed_stream.run_hourly_counts(spark, landing, f"{out}/hours", f"{ckpt}/hours")
+            feed_stream.run_latest_state(spark, landing, state, f"{ckpt}/state")
+            feed_stream.run_profile_upsert(spark, landing, target, f"{db}.bad_{backlog}", f"{ckpt}/upsert")
+
+        for rows in BATCHES:
+            land(spark, landing, rows)
+            if not backlog:
+                run()
+        run()
+        frames = (
+            feed_stream.read_dedupe_output(spark, f"{out}/kept"),
+            feed_stream.hourly_counts(spark, f"{out}/hours"),
+            feed_stream.read_latest_state(spark, state),
+            spark.table(target),
+        )
+        results.append([bag(f.collect()) for f in frames])
+    assert results[0] == results[1]
+    assert {r[1] for r in results[1][3]} == {"c", "late", "d"}
