@@ -16,7 +16,7 @@ source rows per key travels with each source row (a count over a window by
 key), so the cardinality check costs no extra pass: on bucketed inputs the
 window, the join and the write all run bucket by bucket with no exchange.
 A violation raises inside the write; stored merges write to a staging table
-and only swap it in after the write succeeded, so the target is unchanged.
+and only commit it after the write succeeded, so the target is unchanged.
 """
 
 from __future__ import annotations
@@ -133,8 +133,8 @@ def merge_into(
       neither side is broadcast.  Rows are re-partitioned into buckets for
       the write.
 
-    The result is written to a staging table with the target's layout and
-    properties, then swapped in.  If the write fails (for instance on a
+    The result is written to a staging table with the target's layout, then
+    the target is pointed at its files and keeps its properties.  If the write fails (for instance on a
     cardinality violation), the staging table is dropped and the target is
     left unchanged.
 
@@ -150,10 +150,7 @@ def merge_into(
             # they are and only the source moves.
             source = source.repartition(layout.num_buckets, key)
     elif strategy == "shuffled":
-        location = (
-            spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
-        )
-        target = spark.read.schema(layout.schema).parquet(location).hint("merge")
+        target = spark.read.schema(layout.schema).parquet(tables.table_location(spark, table)).hint("merge")
         source = source.hint("merge")
         aligned = False
     else:
@@ -161,7 +158,7 @@ def merge_into(
     result = upsert(target, source, key, update, insert, one_row_per_key)
     # Only the single join leaves each bucket's rows in one partition.
     aligned = aligned and update and one_row_per_key
-    staging = tables.staging_name(table, "merge")
+    staging = tables.staging_name(table)
     tables.create_table_like(spark, staging, layout)
     try:
         if aligned:
@@ -191,10 +188,10 @@ def rewrite_touched_buckets(
     bucket, bucketed on ``key`` inside; see
     ``tables.create_bucket_partitioned_table``).  The touched bucket ids (at
     most the bucket count, so they are safely collected) select the
-    partitions to read; the combined rows replace exactly those partitions
-    through a dynamic partition overwrite, which commits all of them or
-    none.  Files of other buckets are neither read nor rewritten, so the
-    cost of an update follows the buckets it touches, not the table size.
+    partitions to read; the combined rows are written to new folders, and each
+    touched bucket is then pointed at its own (``tables.swap_in``).  Files of
+    other buckets are neither read nor rewritten, so the cost of an update
+    follows the buckets it touches, not the table size.
     """
     layout = tables.table_layout(spark, table)
     n = layout.num_buckets
@@ -206,8 +203,14 @@ def rewrite_touched_buckets(
     # Only the source moves: it is hashed into the table's bucket partitioning.
     combined = combine(target, source.repartition(n, key)).withColumn(bucket_column, bucket_id(key, n))
     rows = tables.bind_by_name(combined, layout.schema)
-    with tables.session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.write.insertInto(table, overwrite=True)
+    staging = tables.staging_name(table)
+    tables.create_table_like(spark, staging, layout)
+    try:
+        rows.write.insertInto(staging)
+    except Exception:
+        tables.drop_table(spark, staging)
+        raise
+    tables.swap_in(spark, table, staging)
 
 
 def merge_into_touched_buckets(

@@ -9,8 +9,9 @@ goes through the catalog.
 Writes bind columns by name, hash-partition rows into the table's bucket
 count so that each task writes exactly one bucket (one file per bucket per
 append), and never sort unless Spark's writer needs it.  Rewrites (merge,
-compaction) go to a staging table that replaces the live table only after
-the whole write has succeeded, so a failed job leaves the table as it was.
+compaction) write a staging table; once that has succeeded, the live table's
+catalog entry is pointed at the new files.  No file moves, the entry keeps its
+properties, and a failed job leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import types as T
 # sorting rows by bucket first.
 FANOUT_PROPERTY = "write.spark.fanout.enabled"
 
+# Marks a table that only holds files which a rewrite replaced.
+REPLACED_PROPERTY = "bucketmerge.replaced"
+
 # Properties Spark or a metastore adds on its own; they are not user options.
 _ENGINE_PROPERTY = re.compile(r"^(spark\.sql\.|transient_lastDdlTime$|option\.|is_managed_location$)")
 
@@ -137,7 +141,7 @@ def table_layout(spark: SparkSession, name: str) -> TableLayout:
 
 
 def create_table_like(spark: SparkSession, name: str, layout: TableLayout) -> None:
-    """Create an empty table with the same columns, layout and properties."""
+    """Create an empty table with the same columns and buckets."""
     if not layout.bucket_columns or not layout.num_buckets:
         raise ValueError("only bucketed tables can be copied")
     create_bucketed_table(
@@ -146,8 +150,7 @@ def create_table_like(spark: SparkSession, name: str, layout: TableLayout) -> No
         layout.schema,
         layout.bucket_columns[0],
         layout.num_buckets,
-        layout.properties,
-        layout.partition_columns or None,
+        partition_by=layout.partition_columns or None,
     )
 
 
@@ -302,8 +305,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table and delete its files; no error when it does not exist."""
+    """Drop a table with all its files, those a rewrite replaced included; no
+    error when it does not exist."""
     spark.sql(f"DROP TABLE IF EXISTS {name} PURGE")
+    _drop_replaced(spark, name)
 
 
 def reload_table(
@@ -338,36 +343,78 @@ def store_bucketed(
     return spark.table(name)
 
 
-def staging_name(name: str, purpose: str) -> str:
-    return f"{name}__{purpose}_{uuid.uuid4().hex[:8]}"
+def staging_name(name: str) -> str:
+    return f"{name}__staging_{uuid.uuid4().hex[:8]}"
+
+
+def _drop_replaced(spark: SparkSession, name: str) -> None:
+    """Drop the tables that own files which rewrites of ``name`` replaced.
+
+    Only tables marked as done are dropped: after a stop halfway a staging
+    table may still share files with the live table.
+    """
+    *database, table = name.split(".")
+    where = f" IN {database[0]}" if database else ""
+    for row in spark.sql(f"SHOW TABLES{where} LIKE '{table.lower()}__staging_*'").collect():
+        old = ".".join([*database, row.tableName])
+        if table_properties(spark, old).get(REPLACED_PROPERTY) == "true":
+            spark.sql(f"DROP TABLE IF EXISTS {old} PURGE")
+
+
+def table_location(spark: SparkSession, name: str, partition: str = "") -> str:
+    """Folder of a table, or of one partition (``PARTITION (...)``)."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name} {partition}").where("col_name = 'Location'").first().data_type
+
+
+def _set_location(spark: SparkSession, name: str, location: str, partition: str = "") -> None:
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_sql_string(location)}")
+
+
+def _partitions(spark: SparkSession, name: str) -> list[str]:
+    """``PARTITION (...)`` clauses of a table partitioned by bucket ids."""
+    return [f"PARTITION ({r.partition})" for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
 
 def swap_in(spark: SparkSession, name: str, staging: str) -> None:
-    """Replace table ``name`` by the fully written table ``staging``.
+    """Point table ``name`` at the files of the fully written table ``staging``.
+
+    One catalog change commits the new rows; a stop at any step leaves the old
+    or the new table.  ``staging`` takes over the replaced files, which stay
+    until the next rewrite for queries that still read them.
 
-    The live table is renamed aside, the staging table takes its name and
-    the old table is dropped with its files.  Readers see the old rows or
-    the new rows, never a mix of both tables' files.
+    Of a table partitioned by bucket id, the partitions that ``staging`` holds
+    are replaced, each by one such change, and the others stay.  A stop between
+    two of them leaves whole buckets, old or new; the same merge can be run again.
     """
-    retired = staging_name(name, "retired")
-    spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    try:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {retired} RENAME TO {name}")
-        raise
-    drop_table(spark, retired)
-    # The new files live where the old table's files were listed; drop any
-    # cached listing of that folder.
+    _drop_replaced(spark, name)
+    own = table_location(spark, staging)
+    if table_layout(spark, staging).partition_columns:
+        live = set(_partitions(spark, name))
+        # Dropping the staging table must not delete the folder its new partitions lie in.
+        _set_location(spark, staging, f"{own}-replaced")
+        for partition in _partitions(spark, staging):
+            new, old = table_location(spark, staging, partition), f"{own}-replaced/none"
+            if partition in live:
+                old = table_location(spark, name, partition)
+                _set_location(spark, name, new, partition)
+            else:
+                spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION {_sql_string(new)}")
+            _set_location(spark, staging, old, partition)
+    else:
+        old = table_location(spark, name)
+        _set_location(spark, name, own)
+        _set_location(spark, staging, old)
+    set_properties(spark, staging, {REPLACED_PROPERTY: "true"})
     spark.catalog.refreshTable(name)
 
 
 def rewrite_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace the rows of table ``name`` by ``rows``, keeping its layout and
     properties.  The write goes to a staging table first; if it fails the
-    staging table is dropped and ``name`` is left as it was."""
+    staging table is dropped and ``name`` is left as it was.  Of a table
+    partitioned by bucket id, buckets that ``rows`` lacks stay."""
     layout = table_layout(spark, name)
-    staging = staging_name(name, "rewrite")
+    staging = staging_name(name)
     create_table_like(spark, staging, layout)
     try:
         append(rows, staging, fanout=False)
@@ -388,8 +435,13 @@ def compact_table(spark: SparkSession, name: str) -> None:
 
 def rebucket_table(spark: SparkSession, source: str, target: str, num_buckets: int, bucket_by: str) -> DataFrame:
     """Copy table ``source`` into new table ``target`` in ``num_buckets``
-    buckets on ``bucket_by``, keeping every row and the source properties."""
+    buckets on ``bucket_by``, keeping every row and the source properties.
+    Spark hides the values of properties that look like secrets; they can't be
+    copied, so a table that has some is refused."""
     layout = table_layout(spark, source)
+    hidden = sorted(k for k, v in layout.properties.items() if "(redacted)" in v)
+    if hidden:
+        raise ValueError(f"values of {hidden} are hidden and can't be copied; unset them and set them on the new table")
     create_bucketed_table(spark, target, layout.schema, bucket_by, num_buckets, layout.properties)
     append(spark.table(source), target, fanout=False)
     return spark.table(target)

@@ -31,9 +31,9 @@ def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.latest_per_key(read_profile_updates(spark, data_dir), KEY)
 
 
-def stored_profiles(spark: SparkSession, data_dir: str, db: str, name: str = "user_profiles", properties=None) -> str:
-    """The profile table stored in 4 buckets on user_id."""
-    return store(spark, read_user_profiles(spark, data_dir), db, name, properties=properties)
+def stored_profiles(spark: SparkSession, data_dir: str, db: str, name: str = "user_profiles", properties=None, buckets: int = BUCKETS) -> str:
+    """The profile table stored in buckets on user_id."""
+    return store(spark, read_user_profiles(spark, data_dir), db, name, buckets, properties)
 
 
 def stored_latest_changes(spark: SparkSession, data_dir: str, db: str, buckets: int = BUCKETS) -> str:

@@ -13,6 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketmerge import config
 from bucketmerge.operators import changes, joins, merge, tables
 from bucketmerge.plans.common import (
     BUCKETS,
@@ -34,35 +35,35 @@ from bucketmerge.sources import (
 log = logging.getLogger(__name__)
 
 
-def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Upsert each user's latest change into the stored profile table.
 
-    Both sides are stored in 4 buckets on user_id, so the full outer join,
+    Both sides are stored in ``buckets`` buckets on user_id, so the full outer join,
     the cardinality guard and the write run bucket by bucket without a
     shuffle.  Returns the stored table after the merge.
     """
     db = job_database(spark)
-    target = stored_profiles(spark, data_dir, db)
-    source = stored_latest_changes(spark, data_dir, db)
+    target = stored_profiles(spark, data_dir, db, buckets=buckets)
+    source = stored_latest_changes(spark, data_dir, db, buckets)
     merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
     return spark.table(target)
 
 
-def merge_update_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_update_matched(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge with only the update clause: matched rows take the source's
     values; nothing is inserted.  Computed lazily as a left join."""
     db = job_database(spark)
-    target = stored_profiles(spark, data_dir, db)
-    source = stored_latest_changes(spark, data_dir, db)
+    target = stored_profiles(spark, data_dir, db, buckets=buckets)
+    source = stored_latest_changes(spark, data_dir, db, buckets)
     return merge.upsert(spark.table(target), spark.table(source), KEY, update=True, insert=False, one_row_per_key=True)
 
 
-def merge_insert_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_insert_unmatched(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge with only the insert clause: existing rows stay as they are and
     changes for users the table lacks are added."""
     db = job_database(spark)
-    target = stored_profiles(spark, data_dir, db)
-    source = stored_latest_changes(spark, data_dir, db)
+    target = stored_profiles(spark, data_dir, db, buckets=buckets)
+    source = stored_latest_changes(spark, data_dir, db, buckets)
     return merge.upsert(spark.table(target), spark.table(source), KEY, update=False, insert=True)
 
 
@@ -130,7 +131,7 @@ def merge_touched_buckets_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select(*PROFILE_COLUMNS)
 
 
-def profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_upsert_job(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """The loader: validate keys, reduce the feed, upsert into user_profiles.
 
     Feed rows without a key go to a quarantine table; the rest are reduced
@@ -139,11 +140,11 @@ def profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a failed run leaves it unchanged.
     """
     db = job_database(spark)
-    target = stored_profiles(spark, data_dir, db)
+    target = stored_profiles(spark, data_dir, db, buckets=buckets)
     feed = read_profile_updates(spark, data_dir)
     quarantine = f"{db}.profile_updates_quarantine"
     feed.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_user_id")).write.format("parquet").saveAsTable(quarantine)
-    source = store(spark, changes.latest_per_key(feed.where(F.col(KEY).isNotNull()), KEY), db, "latest_changes")
+    source = store(spark, changes.latest_per_key(feed.where(F.col(KEY).isNotNull()), KEY), db, "latest_changes", buckets)
     merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
     return spark.table(target)
 
@@ -206,50 +207,50 @@ def pending_batches_for_restart(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def resume_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart the loader: apply the batches not yet committed, in arrival
-    order, on top of the stored table, and log an attempt for each.
+def apply_pending_batches(spark: SparkSession, target: str, feed: DataFrame, log_table: str) -> None:
+    """Merge the batches that ``log_table`` has not committed into ``target``, one
+    by one in arrival order, and log an attempt for each.
 
-    The pending batches are reduced together (the last batch holding a user
-    decides its values) and merged once into the stored table.  Their new
-    attempts are appended to a copy of the load log as ``committed`` only
-    after the merge has been swapped in; if it fails, the target is
-    unchanged and the attempts are logged as ``failed``.
+    ``target`` is partitioned by bucket id, so a batch only rewrites the buckets
+    it touches.  A batch that fails leaves the target as it was, is logged as
+    ``failed`` and stops the run; the batches before it stay committed.  The
+    pending rows of ``feed`` are split by batch once.
     """
-    db = job_database(spark)
-    target = stored_profiles(spark, data_dir, db)
-    log_rows = read_load_batches(spark, data_dir)
-    log_table = f"{db}.load_batches"
-    log_rows.write.format("parquet").saveAsTable(log_table)
     pending = batch_apply_order(spark.table(log_table), committed=False)
-    next_attempt = spark.table(log_table).groupBy("batch_id").agg(
-        (F.max("attempt") + 1).alias("attempt"),
+    pending_feed = config.scratch_path(spark, "pending-batches")
+    feed.join(pending.select("batch_id"), "batch_id", "left_semi").repartition("batch_id").write.partitionBy("batch_id").parquet(pending_feed)
+    changed = spark.read.schema(feed.schema).parquet(pending_feed)
+    attempts = spark.table(log_table).groupBy("batch_id").agg(
+        (F.max("attempt") + 1).cast("int").alias("attempt"),
         F.first("target_table").alias("target_table"),
         F.first("file_path").alias("file_path"),
     )
-    started = dt.datetime.now(dt.timezone.utc)
-    feed = read_profile_updates(spark, data_dir)
-    source = store(spark, changes.latest_by_batch_order(feed, pending, KEY), db, "pending_changes")
-    status = "committed"
-    try:
-        merge.merge_into(spark, target, spark.table(source), KEY, one_row_per_key=True)
-    except Exception:
-        status = "failed"
-        raise
-    finally:
-        finished = dt.datetime.now(dt.timezone.utc)
-        attempts = pending.join(next_attempt, "batch_id").select(
-            "batch_id",
-            F.col("attempt").cast("int"),
-            "target_table",
-            "file_path",
-            "received_at",
-            F.lit(started).alias("started_at"),
-            F.lit(finished).alias("finished_at"),
-            F.lit(status).alias("status"),
-        )
-        attempts.write.insertInto(log_table)
-    return spark.table(target)
+    # One row per batch that waits, as few as the loader is behind.
+    for batch in pending.join(attempts, "batch_id").orderBy("apply_order").collect():
+        started, status = dt.datetime.now(dt.timezone.utc), "committed"
+        try:
+            source = changes.latest_per_key(changed.where(F.col("batch_id") == batch.batch_id), KEY)
+            merge.merge_into_touched_buckets(spark, target, source, KEY, one_row_per_key=True)
+        except Exception:
+            status = "failed"
+            raise
+        finally:
+            row = (batch.batch_id, batch.attempt, batch.target_table, batch.file_path, batch.received_at, started, dt.datetime.now(dt.timezone.utc), status)
+            spark.createDataFrame([row], spark.table(log_table).schema).write.insertInto(log_table)
+
+
+def resume_profile_upserts(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """Restart the loader: apply the batches not yet committed on top of the
+    stored table, in arrival order, and log an attempt for each in a copy of the
+    load log (``apply_pending_batches``)."""
+    db = job_database(spark)
+    target, log_table = f"{db}.user_profiles", f"{db}.load_batches"
+    profiles = read_user_profiles(spark, data_dir)
+    tables.create_bucket_partitioned_table(spark, target, profiles.schema, KEY, buckets)
+    tables.append(profiles, target, fanout=False, bucket_value_column="bucket")
+    read_load_batches(spark, data_dir).write.format("parquet").saveAsTable(log_table)
+    apply_pending_batches(spark, target, read_profile_updates(spark, data_dir), log_table)
+    return spark.table(target).select(*PROFILE_COLUMNS)
 
 
 def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,35 @@ def test_stored_merge_plan_has_no_exchange(spark, data_root):
     assert out.count() > 0
 
 
-def test_history_dedupes_and_windows_on_one_shuffle(spark, data_root):
+def test_history_windows_sort_no_payload(spark, data_root):
     plan = final_plan(feed_reports.profile_history_scd2(spark, f"{data_root}/sf0.01"))
-    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # Deduplication reuses the shuffle by (user, hour): no exchange by message columns.
-    assert shuffles and not any("update_id" in line for line in shuffles)
+    windows = [line for line in plan.splitlines() if " Window [" in line or "Sort [_key" in line]
+    assert windows and not any("nationality" in line or "update_id" in line for line in windows)
+
+
+def test_shuffled_merge_moves_both_stored_sides(spark, data_root, monkeypatch):
+    from bucketmerge.operators import merge, tables
+    from bucketmerge.plans import common
+
+    db = common.job_database(spark)
+    t = common.stored_profiles(spark, f"{data_root}/sf0.001", db)
+    s = common.stored_latest_changes(spark, f"{data_root}/sf0.001", db)
+    plans, append = [], tables.append
+
+    def planned(df, name, **options):
+        plans.append(final_plan(df))
+        append(df, name, **options)
+
+    monkeypatch.setattr(tables, "append", planned)
+    merge.merge_into(spark, t, spark.table(s), "user_id", strategy="shuffled", one_row_per_key=True)
+    assert plans[0].split("Initial Plan")[0].count("Exchange hashpartitioning") == 2 and "Broadcast" not in plans[0]
+
+
+def test_merge_job_with_more_buckets(spark, data_root):
+    from tests.helpers import bag
+
+    folder = f"{data_root}/sf0.001"
+    out = upserts.merge_upsert(spark, folder, buckets=16)
+    assert bag(out.collect()) == bag(upserts.merge_upsert(spark, folder).collect())
+    files = out.select("_metadata.file_name").distinct().count()
+    assert files == 16

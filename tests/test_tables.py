@@ -112,3 +112,61 @@ def test_schema_alignment():
     assert rows == {"user_id": "match", "name": "type_differs", "uuid": "missing_in_source", "x": "extra_in_source"}
     with pytest.raises(ValueError):
         tables.check_bindable(src, tgt)
+
+
+def hidden(spark, name):
+    """A property as stored in the catalog; SHOW TBLPROPERTIES hides some values."""
+    session = spark._jsparkSession.sessionState().catalog()
+    table = spark._jvm.org.apache.spark.sql.catalyst.TableIdentifier(name.split(".")[1], spark._jvm.scala.Option.apply(name.split(".")[0]))
+    properties = session.getTableMetadata(table).properties()
+    return lambda key: properties.apply(key)
+
+
+def test_rewrites_keep_hidden_and_option_properties(spark, db):
+    name = f"{db}.secretive"
+    tables.store_bucketed(spark, spark.range(10).withColumnRenamed("id", "user_id"), name, "user_id", 4)
+    # Made-up values; the first looks like a secret to Spark.
+    tables.set_properties(spark, name, {"partner.token": "abc", "option.mode": "fast"})
+    tables.compact_table(spark, name)
+    stored = hidden(spark, name)
+    assert (stored("partner.token"), stored("option.mode")) == ("abc", "fast")
+    with pytest.raises(ValueError):
+        tables.rebucket_table(spark, name, f"{db}.copy", 8, "user_id")
+
+
+@pytest.mark.parametrize("stop_at", range(1, 6))
+def test_a_stop_while_committing_leaves_the_old_or_the_new_table(spark, db, monkeypatch, stop_at):
+    name = f"{db}.stopped{stop_at}"
+    tables.store_bucketed(spark, spark.range(10).withColumnRenamed("id", "user_id"), name, "user_id", 4)
+    calls = []
+
+    def stopping(original):
+        def step(*args):
+            calls.append(args)
+            if len(calls) == stop_at:
+                raise KeyboardInterrupt
+            return original(*args)
+
+        return step
+
+    with monkeypatch.context() as m:
+        for step in ("_set_location", "set_properties", "_drop_replaced", "table_location"):
+            m.setattr(tables, step, stopping(getattr(tables, step)))
+        with pytest.raises(KeyboardInterrupt):
+            tables.rewrite_table(spark, name, spark.range(100, 103).withColumnRenamed("id", "user_id"))
+    assert spark.table(name).count() in (3, 10)
+    tables.rewrite_table(spark, name, spark.range(100, 105).withColumnRenamed("id", "user_id"))
+    assert spark.table(name).count() == 5
+
+
+def test_drop_removes_replaced_files_too(spark, db):
+    name = f"{db}.twice"
+    tables.store_bucketed(spark, spark.range(10).withColumnRenamed("id", "user_id"), name, "user_id", 4)
+    folders = [tables.table_location(spark, name)]
+    for _ in range(2):
+        tables.compact_table(spark, name)
+        folders.append(tables.table_location(spark, name))
+    exist = [os.path.exists(f.replace("file:", "")) for f in folders]
+    assert exist == [False, True, True]
+    tables.drop_table(spark, name)
+    assert not any(os.path.exists(f.replace("file:", "")) for f in folders)
