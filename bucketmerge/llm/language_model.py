@@ -2,9 +2,11 @@
 
 The model is a trie of byte contexts, four long, with counts from the texts to
 learn from. Batches of documents send the distinct contexts and words they hold,
-with their counts, to slices; a slice has every context that ends in the same two
-bytes, adds up the counts, works out each next byte's probability and answers.
-Only distinct entries travel, and no task or broadcast holds the whole trie.
+with their counts, to slices by hash, which add up the counts. Each distinct
+context then goes once to the branch of the trie that ends in the same two bytes;
+there each next byte's probability is worked out, and the slices answer the
+batches. A slice gets a like share of what all batches hold, and a branch at most
+2**24 entries (three bytes are open), so no task grows with the number of texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from bucketmerge.llm import text_arrays as ta
 _ORDER = 4
 _END_OF_TEXT = np.uint64(1)  # stands for the hash of the token that ends each text
 _SENT = "batch int, slice int, words boolean, keys binary, counts binary"
+_BRANCH = "slice int, branch int, keys binary, counts binary"
 
 
 def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +53,16 @@ def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.cumsum(np.concatenate(sizes))
 
 
-def _slice(keys: np.ndarray, words: bool, slices: int) -> np.ndarray:
-    return ((keys if words else ta.mix((keys >> np.uint64(8)) & np.uint64(0xFFFF))) % np.uint64(slices)).astype(np.int64)
+def _packed(part: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+    """For each value of ``part`` that occurs: it, and its share of each column as bytes."""
+    order = np.argsort(part, kind="stable")
+    values, first = np.unique(part[order], return_index=True)
+    bounds = np.append(first, len(part))
+    return [(int(v), *(c[order[i:j]].tobytes() for c in columns)) for v, i, j in zip(values, bounds[:-1], bounds[1:], strict=True)]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _distinct(items: np.ndarray, offsets: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,17 +80,30 @@ def _send(docs: pa.Table, slices: int) -> pa.Table:
     rows = []
     for words, items in ((True, _words), (False, _grams)):
         keys, counts = _distinct(*items(docs["text"]), learn)
-        part = _slice(keys, words, slices)
-        order = np.argsort(part, kind="stable")
-        bounds = np.searchsorted(part[order], np.arange(slices + 1))
-        for i in range(slices):  # a slice answers every batch, so that each learns the totals
-            g = order[bounds[i] : bounds[i + 1]]
-            if words or len(g):
-                rows.append((batch, i, words, keys[g].tobytes(), counts[g].tobytes()))
+        part = (keys if words else ta.mix(keys.copy())) % np.uint64(slices)
+        rows += [(batch, i, words, k, c) for i, k, c in _packed(part, keys, counts)]
     types = {"batch": pa.int32(), "slice": pa.int32(), "words": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()}
     return pa.table({name: pa.array(x, t) for (name, t), x in zip(types.items(), zip(*rows, strict=True), strict=True)})
 
 
+def _vocabulary(sent: pa.Table) -> pa.Table:
+    """How many tokens a slice has from the texts to learn from, and how many distinct ones."""
+    sent = sent.filter(sent["words"])
+    keys, counts = _joined(sent["keys"], np.uint64), _joined(sent["counts"], np.int64)
+    return pa.table({"tokens": pa.array([int(counts.sum())], pa.int64()), "kinds": pa.array([len(np.unique(keys[counts > 0]))], pa.int64())})
+
+
+def _branches(sent: pa.Table, slices: int) -> pa.Table:
+    """A slice's distinct grams with their counts, by the branch of the trie they belong to."""
+    part = sent.filter(pc.invert(sent["words"]))
+    keys, which = np.unique(_joined(part["keys"], np.uint64), return_inverse=True)
+    counts = np.bincount(which, _joined(part["counts"], np.int64), len(keys)).astype(np.int64)
+    branch = ta.mix((keys >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(min(slices, 1 << 16))
+    rows = [(sent["slice"][0].as_py(), *row) for row in _packed(branch, keys, counts)]
+    columns = zip(*rows, strict=True) if rows else [[]] * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["slice", "branch", "keys", "counts"])
+
+
 def _chances(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 of each gram's last byte after its first four.
 
@@ -125,47 +149,49 @@ def _chances(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.nda
     return out
 
 
-def _answer(sent: pa.Table, pairs: np.ndarray) -> pa.Table:
-    """For each batch its words' counts and its grams' chances, in the order asked; totals of this slice's words."""
-    columns = {"batch": [], "slice": [], "words": [], "keys": [], "values": [], "tokens": [], "kinds": []}
+def _with_chances(branch: pa.Table, pairs: np.ndarray) -> pa.Table:
+    """The grams of a branch with their chances, for each slice that sent some."""
+    chances = _chances(_joined(branch["keys"], np.uint64), _joined(branch["counts"], np.int64), pairs)
+    ends = np.cumsum([len(k) // 8 for k in branch["keys"].to_pylist()])
+    values = [x.tobytes() for x in np.split(chances, ends[:-1])]
+    return pa.table({"slice": branch["slice"], "keys": branch["keys"], "chances": pa.array(values, pa.binary())})
+
+
+def _answer(sent: pa.Table, known: pa.Table) -> pa.Table:
+    """For each batch its words' counts and its grams' chances, in the order asked."""
+    answers = []
     for words in (True, False):
         part = sent.filter(pa.array(sent["words"].to_numpy() == words))
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in part["keys"]]
-        if not keys:
-            continue
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int64) for c in part["counts"]])
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(which, counts, len(distinct))
-        values = (total if words or not len(total) else _chances(distinct, total, pairs))[which]
-        ends = np.cumsum([len(k) for k in keys])
-        columns["batch"] += part["batch"].to_pylist()
-        columns["slice"] += part["slice"].to_pylist()
-        columns["words"] += [words] * len(keys)
-        columns["keys"] += part["keys"].to_pylist()
-        columns["values"] += [values[e - len(k) : e].tobytes() for k, e in zip(keys, ends, strict=True)]
-        columns["tokens"] += [int(total.sum()) if words else 0] * len(keys)
-        columns["kinds"] += [int((total > 0).sum()) if words else 0] * len(keys)
-    return pa.table({k: pa.array(v, t) for (k, v), t in zip(columns.items(), (pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.int64(), pa.int64()), strict=True)})
+        asked = _joined(part["keys"], np.uint64)
+        if words:
+            distinct, which = np.unique(asked, return_inverse=True)
+            values = np.bincount(which, _joined(part["counts"], np.int64), len(distinct))[which].astype(float)
+        else:
+            keys, chances = _joined(known["keys"], np.uint64), _joined(known["chances"], np.float64)
+            order = np.argsort(keys)
+            values = chances[order[np.searchsorted(keys[order], asked)]]
+        ends = np.cumsum([len(k) // 8 for k in part["keys"].to_pylist()], dtype=np.int64)
+        cut = [x.tobytes() for x in np.split(values, ends[:-1])] if len(ends) else []
+        answers.append(part.select(["batch", "words", "keys"]).append_column("values", pa.array(cut, pa.binary())))
+    return pa.concat_tables(answers)
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    names = ["doc_id", "n_tokens", "n_known", "word_score", "score"]
     if not docs.num_rows:
-        return pa.table([pa.array([], t) for t in [pa.int64()] * 4 + [pa.float64()] * 2], names)
+        return pa.table([pa.array([], t) for t in [pa.int64()] * 3 + [pa.float64()] * 2], names)
 
     def looked_up(words: bool, items: np.ndarray) -> np.ndarray:
         part = answers.filter(pa.array(answers["words"].to_numpy() == words))
-        keys = np.frombuffer(b"".join(part["keys"].to_pylist()), np.uint64)
-        return np.frombuffer(b"".join(part["values"].to_pylist()), np.float64)[pc.index_in(pa.array(items), value_set=pa.array(keys)).to_numpy()]
+        return _joined(part["values"], np.float64)[pc.index_in(pa.array(items), value_set=pa.array(_joined(part["keys"], np.uint64))).to_numpy()]
 
-    tokens, kinds = sum(answers["tokens"].to_pylist()), sum(answers["kinds"].to_pylist())
     words, offsets = _words(docs["text"])
     counts = looked_up(True, words)
-    base = np.add.reduceat(np.log10((counts + 1) / (tokens + kinds + 1)), offsets[:-1])
+    word_score = np.add.reduceat(np.log10(counts + 1), offsets[:-1])
     known = np.add.reduceat((counts > 0).astype(np.int64), offsets[:-1])
     grams, ends = _grams(docs["text"])
     chances = looked_up(False, grams)
-    return pa.table([docs["doc_id"], pa.array(np.diff(offsets)), pa.array(known), pa.array([tokens] * docs.num_rows, pa.int64()), pa.array(base), pa.array(np.add.reduceat(chances, ends[:-1]))], names)
+    return pa.table([docs["doc_id"], pa.array(np.diff(offsets)), pa.array(known), pa.array(word_score), pa.array(np.add.reduceat(chances, ends[:-1]))], names)
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,5 +226,10 @@ def score_texts(docs: DataFrame, learn: str, *, id_column: str = "doc_id", text_
     slices = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // batch_bytes + 1
     batches = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int"))
     sent = batches.groupBy("batch").applyInArrow(lambda t: _send(t, slices), _SENT)
-    answers = sent.groupBy("slice").applyInArrow(lambda t: _answer(t, pairs), "batch int, slice int, words boolean, keys binary, values binary, tokens long, kinds long")
-    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    branches = sent.groupBy("slice").applyInArrow(lambda t: _branches(t, slices), _BRANCH)
+    known = branches.groupBy("branch").applyInArrow(lambda t: _with_chances(t, pairs), "slice int, keys binary, chances binary")
+    answers = sent.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(_answer, "batch int, words boolean, keys binary, values binary")
+    scored = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_score, "doc_id long, n_tokens long, n_known long, word_score double, score double")
+    learned = sent.groupBy("slice").applyInArrow(_vocabulary, "tokens long, kinds long").agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"))).scalar()
+    base = F.col("word_score") - F.col("n_tokens") * F.log10(learned["tokens"] + learned["kinds"] + 1)
+    return scored.select("doc_id", "n_tokens", "n_known", learned["tokens"].alias("train_tokens"), base.alias("base_score"), "score")
