@@ -27,18 +27,25 @@ _SENT = "batch int, slice int, words boolean, keys binary, counts binary"
 _BRANCH = "slice int, branch int, keys binary, counts binary"
 
 
-def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each lower-cased text, and a zero at its end: that byte after the four before it."""
+def _gram_blocks(texts: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By block of texts: for each byte of each lower-cased text, and a zero at its end, that byte after the four before it; and each text's number of them."""
     data, offsets = ta.flat(texts, "\0" * (_ORDER + 1))
-    data = np.concatenate([np.zeros(_ORDER, np.uint8), ta.LOWER[data]])
-    size = np.diff(offsets) - _ORDER
-    grams = np.zeros(len(data) - _ORDER, np.uint64)
-    for i in range(_ORDER + 1):
-        grams <<= np.uint64(8)
-        grams |= data[i : i + len(grams)]
-    real = np.ones(len(grams), bool)
-    real[ta.ranges(offsets[1:] - _ORDER, np.full(len(size), _ORDER))] = False
-    return grams[real], np.concatenate([[0], np.cumsum(size)])
+    for first, last in ta.blocks(offsets):
+        part = np.concatenate([np.zeros(_ORDER, np.uint8), ta.LOWER[data[offsets[first] : offsets[last]]]])
+        grams = np.zeros(len(part) - _ORDER, np.uint64)
+        for i in range(_ORDER + 1):
+            grams <<= np.uint64(8)
+            grams |= part[i : i + len(grams)]
+        real = np.ones(len(grams), bool)
+        ends = offsets[first + 1 : last + 1] - offsets[first]
+        real[ta.ranges(ends - _ORDER, np.full(len(ends), _ORDER))] = False
+        yield grams[real], np.diff(offsets[first : last + 1]) - _ORDER
+
+
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all texts, and the texts' offsets in them."""
+    found, sizes = zip(*_gram_blocks(texts), strict=True)
+    return np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
 
 def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,13 +204,13 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        if batch.num_rows:
-            total += np.bincount((_grams(batch["text"])[0] & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+        for grams, _ in _gram_blocks(batch["text"]):
+            total += np.bincount((grams & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"pair": at, "n": total[at]})
 
 
-def score_texts(docs: DataFrame, learn: str, *, id_column: str = "doc_id", text_column: str = "text", batch_bytes: int = 12 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learn: str, *, id_column: str = "doc_id", text_column: str = "text", batch_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probability of each text under models of the documents where ``learn`` (an SQL condition) holds.
 
     A-Z count as lower case. ``score`` is that of the text's bytes and its end,
