@@ -1,14 +1,12 @@
 """Text rules for profile columns: canonical names, UUIDs and nationalities.
 
-Most rules are native regular expressions.  Unicode normalisation (NFC) has
-no Spark SQL function, so it runs in an Arrow-batched pandas UDF that only
-applies ``unicodedata.normalize`` per value.
+The rules are native string functions.  Only Unicode normalisation (NFC) has
+no Spark SQL function, so that one step runs in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
 import sys
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,32 +31,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _collapse(value: str, lower: bool) -> str | None:
-    text = unicodedata.normalize("NFC", value)
-    if lower:
-        text = text.lower()
-    text = " ".join(text.split())
-    return text or None
-
-
 @F.pandas_udf(T.StringType())
-def _clean_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(lambda v: None if v is None else _collapse(v, lower=False))
+def _nfc(values: pd.Series) -> pd.Series:
+    return values.str.normalize("NFC")
 
 
-@F.pandas_udf(T.StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(lambda v: None if v is None else _collapse(v, lower=True))
+def _collapse(col: Column) -> Column:
+    """Outer white space removed, inner runs made one space; empty is null."""
+    return F.nullif(F.trim(F.regexp_replace(col, r"(?U)[\s\x1c-\x1f]+", " ")), F.lit(""))
 
 
 def clean_name(col: Column | str) -> Column:
     """NFC, outer white space removed, inner runs made one space; empty is null."""
-    return _clean_name_udf(_c(col))
+    return _collapse(_nfc(_c(col)))
 
 
 def name_key(col: Column | str) -> Column:
     """``clean_name`` in lower case: names equal up to case, spacing and form."""
-    return _name_key_udf(_c(col))
+    return _collapse(F.lower(_nfc(_c(col))))
 
 
 def strip_space(col: Column | str) -> Column:

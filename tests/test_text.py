@@ -11,6 +11,18 @@ def test_clean_name(spark):
     assert keys[0] == "ana maria"
 
 
+def test_names_of_a_table_without_any(spark):
+    df = spark.createDataFrame([(None,), (None,)], "n string")
+    assert [tuple(r) for r in df.select(text.clean_name("n"), text.name_key("n")).collect()] == [(None, None)] * 2
+    assert df.where("false").select(text.clean_name("n")).collect() == []
+
+
+def test_any_white_space_counts_as_space_in_names(spark):
+    # A made-up name with a no-break space, a line break, a file separator and capital letters outside A-Z.
+    df = spark.createDataFrame([("\u00a0ÉVA\n\x1c ÖZ\t",)], "n string")
+    assert tuple(df.select(text.clean_name("n"), text.name_key("n")).first()) == ("ÉVA ÖZ", "éva öz")
+
+
 def test_clean_uuid(spark):
     rows = [
         (" 29346855-1382-432D-8388-6CA50CCCCE94 ",),
