@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import chain
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bucketmerge.llm import text_arrays as ta
 from bucketmerge.llm import text_features as tf
 from bucketmerge.llm.tables import stored
 
+log = logging.getLogger(__name__)
+
 _KINDS = 128
 
 
@@ -27,16 +30,61 @@ def pair_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([ends, 30 * counts / np.maximum(counts.sum(axis=1), 1)[:, None]])
 
 
-def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float], *, id_column: str = "doc_id", text_column: str = "text", sample: int = 10_000, rounds: int = 60, most: float = 8.0) -> DataFrame:
+def _rate(pull: np.ndarray, most: float) -> Column:
+    """1 plus the domains' pull on a document, by its chances; between 0 and ``most``."""
+    return F.least(F.lit(most), F.greatest(F.lit(0.0), _free_rate(pull)))
+
+
+def _free_rate(pull: np.ndarray) -> Column:
+    return sum((F.lit(float(x)) * F.col("p")[i] for i, x in enumerate(pull)), F.lit(1.0))
+
+
+def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray, most: float) -> np.ndarray:
+    """Each domain's pull on the rates, moved until the targets are reached or come no closer.
+
+    The moves are Newton steps, so neither long documents nor rare domains slow
+    them down. A very weak draw towards no pull keeps the fit finite where no
+    rates reach the targets.
+    """
+    size, p = F.col("n_tokens"), [F.col("p")[i] for i in range(len(names))]
+    total = float(chances.agg(F.sum(size)).first()[0] or 0)
+    pull, hold = np.zeros(len(names)), 1e-9 * total
+
+    def at(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """What the fit minimises, its slope and curvature, and the distance of expected tokens from the targets."""
+        rate, free = F.col("rate"), F.col("free")
+        bends = [F.sum(F.when(rate == free, size * a * b).otherwise(0.0)) for a in p for b in p]
+        rates = chances.withColumn("free", _free_rate(pull)).withColumn("rate", _rate(pull, most))
+        cost, *sums = rates.agg(F.sum(size * rate * (free - rate / 2)), *[F.sum(size * rate * c) for c in p], *bends).first()
+        distance = np.array(sums[: len(p)]) - share * total
+        curvature = np.array(sums[len(p) :]).reshape(len(p), -1) + hold * np.eye(len(p))
+        return cost - share @ pull * total + hold / 2 * pull @ pull, distance + hold * pull, curvature, distance
+
+    if not total:
+        return pull
+    cost, slope, curvature, distance = at(pull)
+    while (gain := slope @ (step := np.linalg.solve(curvature, slope))) > 1e-9 * total:
+        part = 1.0
+        while (new := at(pull - part * step))[0] > cost - 1e-4 * part * gain and part > 1e-6:
+            part /= 2
+        if part <= 1e-6:
+            break  # no step lowers the cost any more
+        pull, (cost, slope, curvature, distance) = pull - part * step, new
+    if np.abs(distance).max() > 1e-3 * total:
+        log.warning("No rates reach the target shares; the nearest are off by %s of all tokens", dict(zip(names, (distance / total).round(4).tolist(), strict=True)))
+    return pull
+
+
+def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float], *, id_column: str = "doc_id", text_column: str = "text", sample: int = 10_000, most: float = 8.0) -> DataFrame:
     """How often to use each document so that expected domain totals match ``targets``.
 
     ``domains`` holds ids and known domain names; a softmax regression over byte
     pairs learns from about ``sample`` of them and gives every document a chance
     for each domain of ``targets``. Rates between 0 and ``most`` then start at 1
-    and follow the gradient of the squared distance between the domains' expected
-    tokens (rate * tokens * chance) and their target share of all tokens. Each
-    round needs one sum per domain over all documents; a document's rate follows
-    from the rounds' distances, so nothing else is kept.
+    and move until the domains' expected tokens (rate * tokens * chance) are at
+    their target share of all tokens, or as near as rates can bring them; then a
+    warning is logged. Each round needs a few sums over all documents; a document's
+    rate follows from one number per domain, so nothing else is kept.
 
     Returns ``doc_id``, ``n_tokens``, ``chances`` (by domain name), ``rate`` and
     ``copies``: the rate rounded up or down at random, by the id, with the rate
@@ -61,24 +109,6 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float],
         chances = model.transform(table).withColumn("p", F.array(*[found[i] if i in seen else F.lit(0.0) for i in range(len(names))]))
     chances = stored(chances.select("doc_id", "n_tokens", "p"), "chances")
 
-    sums = chances.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("p")[i] * F.col("n_tokens") * F.col("p")[j]) for i in range(len(names)) for j in range(len(names))]).first()
-    total = float(sums[0] or 0)
-    steepness = np.linalg.norm(np.array(sums[1:], float).reshape(len(names), -1), 2) if total else 1.0
-    size = F.col("n_tokens")
-
-    def rate(steps: list[np.ndarray]):
-        """The rate after the rounds so far: each round's step, kept between 0 and ``most``."""
-        moves = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
-        move = lambda s: sum(s[i] * F.col("p")[i] for i in range(len(names))) * size
-        return F.aggregate(moves, F.lit(1.0), lambda r, s: F.least(F.lit(most), F.greatest(F.lit(0.0), r - move(s)))) if steps else F.lit(1.0)
-
-    steps: list[np.ndarray] = []
-    for _ in range(rounds if total else 0):
-        now = chances.withColumn("rate", rate(steps)).agg(*[F.sum(F.col("rate") * size * F.col("p")[i]) for i in range(len(names))]).first()
-        distance = np.array(now, float) - share * total
-        if np.abs(distance).max() < 1e-3 * total:
-            break
-        steps.append(distance / steepness)
-    chosen = chances.withColumn("rate", rate(steps))
+    chosen = chances.withColumn("rate", _rate(_fitted_pull(chances, names, share, most), most))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return chosen.select("doc_id", size.cast("long").alias("n_tokens"), F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("chances"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+    return chosen.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("chances"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))

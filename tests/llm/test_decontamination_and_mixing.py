@@ -38,6 +38,21 @@ def test_mix_reaches_its_targets(spark):
         assert sum(r.rate * r.n_tokens * r.chances[name] for r in out) == pytest.approx(total / 2, rel=0.01)
 
 
+def made_up_words(rng, letters, n):
+    return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+
+def test_long_documents_do_not_keep_a_mix_from_its_targets(spark):
+    rng = random.Random(7)
+    rows = [(i, made_up_words(rng, "vwxyz" if i % 4 else "abcde", rng.randint(100, 600)), "short" if i % 4 else "long") for i in range(400)]
+    rows += [(i, made_up_words(rng, "abcde", 60_000), "long") for i in range(400, 403)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mixing_rates(docs, docs.select("doc_id", "domain"), {"long": 0.2, "short": 0.8}).collect()
+    total = sum(r.n_tokens for r in out)
+    assert sum(r.rate * r.n_tokens * r.chances["short"] for r in out) == pytest.approx(0.8 * total, rel=0.01)
+    assert sum(r.rate * r.n_tokens * r.chances["long"] for r in out) == pytest.approx(0.2 * total, rel=0.01)
+
+
 def test_mix_without_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert mixing_rates(docs, docs.select("doc_id", "lang"), {"a": 1.0, "b": 1.0}).count() == 0
