@@ -30,16 +30,12 @@ def pair_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([ends, 30 * counts / np.maximum(counts.sum(axis=1), 1)[:, None]])
 
 
-def _rate(pull: np.ndarray, most: float) -> Column:
-    """1 plus the domains' pull on a document, by its chances; between 0 and ``most``."""
-    return F.least(F.lit(most), F.greatest(F.lit(0.0), _free_rate(pull)))
+def _rate(pull: np.ndarray) -> Column:
+    """1 plus the domains' pull on a document, by its chances, but not below 0."""
+    return F.greatest(F.lit(0.0), sum((F.lit(float(x)) * F.col("p")[i] for i, x in enumerate(pull)), F.lit(1.0)))
 
 
-def _free_rate(pull: np.ndarray) -> Column:
-    return sum((F.lit(float(x)) * F.col("p")[i] for i, x in enumerate(pull)), F.lit(1.0))
-
-
-def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray, most: float) -> np.ndarray:
+def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray) -> np.ndarray:
     """Each domain's pull on the rates, moved until the targets are reached or come no closer.
 
     The moves are Newton steps, so neither long documents nor rare domains slow
@@ -52,10 +48,9 @@ def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray, most:
 
     def at(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
         """What the fit minimises, its slope and curvature, and the distance of expected tokens from the targets."""
-        rate, free = F.col("rate"), F.col("free")
-        bends = [F.sum(F.when(rate == free, size * a * b).otherwise(0.0)) for a in p for b in p]
-        rates = chances.withColumn("free", _free_rate(pull)).withColumn("rate", _rate(pull, most))
-        cost, *sums = rates.agg(F.sum(size * rate * (free - rate / 2)), *[F.sum(size * rate * c) for c in p], *bends).first()
+        rate = F.col("rate")
+        bends = [F.sum(F.when(rate > 0, size * a * b).otherwise(0.0)) for a in p for b in p]
+        cost, *sums = chances.withColumn("rate", _rate(pull)).agg(F.sum(size * rate * rate / 2), *[F.sum(size * rate * c) for c in p], *bends).first()
         distance = np.array(sums[: len(p)]) - share * total
         curvature = np.array(sums[len(p) :]).reshape(len(p), -1) + hold * np.eye(len(p))
         return cost - share @ pull * total + hold / 2 * pull @ pull, distance + hold * pull, curvature, distance
@@ -75,15 +70,15 @@ def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray, most:
     return pull
 
 
-def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float], *, id_column: str = "doc_id", text_column: str = "text", sample: int = 10_000, most: float = 8.0) -> DataFrame:
+def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float], *, id_column: str = "doc_id", text_column: str = "text", sample: int = 10_000) -> DataFrame:
     """How often to use each document so that expected domain totals match ``targets``.
 
     ``domains`` holds ids and known domain names; a softmax regression over byte
     pairs learns from about ``sample`` of them and gives every document a chance
-    for each domain of ``targets``. Rates between 0 and ``most`` then start at 1
-    and move until the domains' expected tokens (rate * tokens * chance) are at
-    their target share of all tokens, or as near as rates can bring them; then a
-    warning is logged. Each round needs a few sums over all documents; a document's
+    for each domain of ``targets``. Rates then start at 1
+    and move, never below 0 but as high as it takes, until the domains' expected
+    tokens (rate * tokens * chance) are at their target share of all tokens. If no
+    rates get there, the nearest are kept and a warning is logged. Each round needs a few sums over all documents; a document's
     rate follows from one number per domain, so nothing else is kept.
 
     Returns ``doc_id``, ``n_tokens``, ``chances`` (by domain name), ``rate`` and
@@ -109,6 +104,7 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float],
         chances = model.transform(table).withColumn("p", F.array(*[found[i] if i in seen else F.lit(0.0) for i in range(len(names))]))
     chances = stored(chances.select("doc_id", "n_tokens", "p"), "chances")
 
-    chosen = chances.withColumn("rate", _rate(_fitted_pull(chances, names, share, most), most))
+    rate = _rate(_fitted_pull(chances, names, share))
+    chosen = chances.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(1.0))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return chosen.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("chances"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))

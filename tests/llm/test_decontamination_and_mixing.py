@@ -53,6 +53,17 @@ def test_long_documents_do_not_keep_a_mix_from_its_targets(spark):
     assert sum(r.rate * r.n_tokens * r.chances["long"] for r in out) == pytest.approx(0.2 * total, rel=0.01)
 
 
+def test_a_rare_domain_reaches_its_target(spark):
+    rng = random.Random(8)
+    rows = [(i, made_up_words(rng, "abcde" if i % 50 else "vwxyz", 100), "common" if i % 50 else "rare") for i in range(500)]
+    rows += [(500, None, None), (501, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mixing_rates(docs, docs.select("doc_id", "domain"), {"common": 0.5, "rare": 0.5}).collect()
+    assert sum(r.rate * r.n_tokens * r.chances["rare"] for r in out) == pytest.approx(sum(r.n_tokens for r in out) / 2, rel=0.01)
+    assert max(r.rate for r in out) > 20
+    assert [r.rate for r in out if r.doc_id >= 500] == [1, 1]
+
+
 def test_mix_without_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert mixing_rates(docs, docs.select("doc_id", "lang"), {"a": 1.0, "b": 1.0}).count() == 0
