@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LIMIT = 2.0**20
+_LIMIT = 2.0**62
 _Bits = dict[int, np.ndarray]
 
 
@@ -18,6 +18,8 @@ def _index(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     values = np.stack(rows["values"].to_numpy())
     low = values.min(axis=0)
+    if max(-float(low.min(initial=0)), float(values.max(initial=0))) >= _LIMIT:
+        raise OverflowError("A vector's scaled component does not fit a long; use a smaller scale")
     values = values - low
     digits = max(1, int(values.max()).bit_length())
     values = np.pad(values, ((0, -len(values) % 64), (0, 0)))
@@ -70,6 +72,9 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             slices = np.frombuffer(row["slices"], np.uint64).reshape(len(low), digits, -1)
             real = np.packbits(np.arange(slices.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
             queries = np.frombuffer(row["queries"], np.int64).reshape(-1, len(low) + 1)
+            largest = np.maximum(np.abs(low.astype(float)), np.abs(low + 2.0**digits))
+            if (np.abs(queries[:, 1:].astype(float)) @ largest).max(initial=0) >= _LIMIT:
+                raise OverflowError("The vectors are so large that a score may not fit a long; use a smaller scale")
             found = []
             for query, weights in zip(queries[:, 0], queries[:, 1:], strict=True):
                 size, columns = np.abs(weights), {}
@@ -105,11 +110,12 @@ def nearest_vectors(vectors: DataFrame, queries: str, *, id_column: str = "vec_i
     the most significant digit of the sum down, so its answer is exact.
 
     Vectors take no part if they are null, of another length than most, or hold a
-    null, a non-finite component or one beyond 2**20. Repeated ids are ranked as
-    rows of their own but never for themselves. Other columns are ignored.
+    null or non-finite component. Running the search fails if components are so
+    large that a score may not fit a long. Repeated ids are ranked as rows of
+    their own but never for themselves. Other columns are ignored.
     """
     component = lambda x: x.cast("double")
-    good = F.forall(vector_column, lambda x: F.coalesce(F.abs(component(x)) <= _LIMIT, F.lit(False)) & ~F.isnan(component(x)))
+    good = F.forall(vector_column, lambda x: F.coalesce(F.abs(component(x)) < float("inf"), F.lit(False)))  # NaN counts as larger
     rows = vectors.where(F.col(vector_column).isNotNull() & good & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("vec_id"), F.transform(vector_column, lambda x: F.floor(component(x) * scale).cast("long")).alias("values"), F.expr(queries).alias("asks"))
     sizes = rows.agg(F.mode(F.size("values")), F.count("*"), F.count_if("asks")).first()
     rows = rows.where(F.size("values") == F.lit(sizes[0] or 0))

@@ -28,3 +28,18 @@ def test_few_and_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), "true").count() == 0
     two = spark.createDataFrame([(1, [0.5], ""), (2, [-0.5], "")], SCHEMA)
     assert sorted(map(tuple, nearest_vectors(two, "true").collect())) == [(1, 1, 2, -1024), (2, 1, 1, -1024)]
+
+
+def test_large_components(spark):
+    vectors = {1: [3e6, -2e6], 2: [5e6, 1e6], 3: [0.5, 0.25], 4: [-4e6, 2e6]}
+    df = spark.createDataFrame([(i, v, "") for i, v in vectors.items()], SCHEMA)
+    score = lambda a, b: sum(int(64 * x) * int(64 * y) for x, y in zip(vectors[a], vectors[b], strict=True))
+    expected = [(q, rank, i, score(q, i)) for q in vectors for rank, i in enumerate(sorted(vectors.keys() - {q}, key=lambda i: -score(q, i)), 1)]
+    assert sorted(map(tuple, nearest_vectors(df, "true").collect())) == expected
+
+
+@pytest.mark.parametrize("size", [1e9, 1e30])
+def test_scores_that_fit_no_long_are_refused(spark, size):
+    df = spark.createDataFrame([(1, [size], ""), (2, [size], "")], SCHEMA)
+    with pytest.raises(Exception, match="fit a long"):
+        nearest_vectors(df, "true").collect()
