@@ -214,11 +214,13 @@ def apply_pending_batches(spark: SparkSession, target: str, feed: DataFrame, log
     ``target`` is partitioned by bucket id, so a batch only rewrites the buckets
     it touches.  A batch that fails leaves the target as it was, is logged as
     ``failed`` and stops the run; the batches before it stay committed.  The
-    pending rows of ``feed`` are split by batch once.
+    pending rows of ``feed`` are split by batch once; several tasks write a
+    large batch.
     """
     pending = batch_apply_order(spark.table(log_table), committed=False)
     pending_feed = config.scratch_path(spark, "pending-batches")
-    feed.join(pending.select("batch_id"), "batch_id", "left_semi").repartition("batch_id").write.partitionBy("batch_id").parquet(pending_feed)
+    salt = F.pmod(F.xxhash64("update_id"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    feed.join(pending.select("batch_id"), "batch_id", "left_semi").repartition("batch_id", salt).write.partitionBy("batch_id").parquet(pending_feed)
     changed = spark.read.schema(feed.schema).parquet(pending_feed)
     attempts = spark.table(log_table).groupBy("batch_id").agg(
         (F.max("attempt") + 1).cast("int").alias("attempt"),
