@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmerge.llm import byte_repeats, decontamination, language_model, mixing, near_duplicates, url_filter, vector_search, word_repeats
 from bucketmerge.llm import quality as quality_model
 from bucketmerge.llm import toxicity as toxicity_model
+from bucketmerge.llm import vector_codes as codes
+from bucketmerge.llm.tables import stored
+from bucketmerge.operators.joins import salted_join
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +88,13 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document to reach the target share of each language."""
     docs = read(spark, data_dir, "documents")
     return mixing.mixing_rates(docs, docs.select("doc_id", "lang"), LANGUAGE_TARGETS)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 entry numbers, with its error and that of all embeddings of its label."""
+    coded, books = codes.compress_vectors(read(spark, data_dir, "embeddings"), keep=("label",))
+    group = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    coded = stored(coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", group.alias("label")), "vector-codes")
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return salted_join(coded, totals, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
