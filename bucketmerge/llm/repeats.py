@@ -310,7 +310,6 @@ def _remove(plan: Plan, docs: pa.Table, answers: pa.Table, with_text: bool) -> p
     _, ids, texts = _sorted(docs)
     judged = answers["judged"].to_numpy()
     s = _strings(plan, texts, *_lookup(plan, answers.filter(pa.array(~judged))))
-    covered = np.zeros(int(s.symbols[-1]) + 1, np.int32)
     order = np.argsort(s.slices, kind="stable")
     bounds = np.searchsorted(s.slices[order], np.arange(plan.slices + 1))
     string, first, least = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -330,23 +329,32 @@ def _remove(plan: Plan, docs: pa.Table, answers: pa.Table, with_text: bool) -> p
     use = np.repeat(np.arange(len(s.string)), per[s.string])
     earlier = least[runs] < ids[s.text[use]]
     runs, use = runs[earlier], use[earlier]
-    np.add.at(covered, s.at[use] + first[runs], 1)
-    np.add.at(covered, s.at[use] + last[runs] + plan.window - 1, -1)
-    gone = np.cumsum(covered[:-1]) > 0
-    begins = gone.copy()
-    begins[1:] &= ~gone[:-1]
-    inner = s.symbols[:-1][s.symbols[:-1] < len(gone)]
-    begins[inner] = gone[inner]
-    total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[s.symbols])
-    keep = ~gone
+    text, begin, end = _spans(s.text[use], s.at[use] + first[runs], s.at[use] + last[runs] + plan.window - 1)
+    n_spans = np.bincount(text, minlength=len(ids))
+    n_removed = np.bincount(text, end - begin, len(ids)).astype(np.int64)
     if plan.words:
-        keep = np.repeat(keep, np.diff(np.concatenate([[0], np.flatnonzero(s.data == 32) + 1])))
-        ends = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], np.flatnonzero(s.data == 32) + 1])[s.symbols]]
+        cuts = np.concatenate([[0], np.flatnonzero(s.data == 32) + 1])
+        begin, end, edges = cuts[begin], cuts[end], cuts[s.symbols]
     else:
-        ends = np.concatenate([[0], np.cumsum(keep)])[s.symbols]
-    kept = s.data[keep].tobytes()
-    parts = [kept[i : max(i, j - plan.words)] for i, j in zip(ends[:-1], ends[1:], strict=True)]
-    columns = [pa.array(ids), pa.array(np.diff(s.symbols)), pa.array(total(gone)), pa.array(total(begins)), pa.array([hashlib.sha256(x).hexdigest() for x in parts], pa.string())]
+        edges = s.symbols
+    data, digests, kept_texts, span = memoryview(np.ascontiguousarray(s.data)), [], [], 0
+    for start, stop, spans in zip(edges[:-1].tolist(), edges[1:].tolist(), n_spans.tolist(), strict=True):
+        gaps = zip([start, *end[span : span + spans].tolist()], [*begin[span : span + spans].tolist(), stop], strict=True)
+        kept = b"".join([data[i:j] for i, j in gaps])
+        kept, span = kept[: -1 if plan.words else None], span + spans
+        digests.append(hashlib.sha256(kept).hexdigest())
+        if with_text:
+            kept_texts.append(kept.decode("utf-8", "ignore"))
+    columns = [pa.array(ids), pa.array(np.diff(s.symbols)), pa.array(n_removed), pa.array(n_spans), pa.array(digests, pa.string())]
     if with_text:
-        columns.append(pa.array([x.decode("utf-8", "ignore") for x in parts], pa.string()))
+        columns.append(pa.array(kept_texts, pa.string()))
     return pa.table(columns, names + ["kept_text"] * with_text)
+
+
+def _spans(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join ranges of one text that overlap or touch; in order."""
+    order = np.argsort(begin, kind="stable")
+    text, begin, reach = text[order], begin[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(begin) + 1, bool)
+    new[1:-1] = (begin[1:] > reach[:-1]) | (text[1:] != text[:-1])
+    return text[new[:-1]], begin[new[:-1]], reach[new[1:]]
