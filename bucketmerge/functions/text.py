@@ -83,14 +83,15 @@ def is_strict_uuid_v4(col: Column | str) -> Column:
     return _c(col).rlike(UUID_V4_PATTERN)
 
 
-def category_lookup(categories: DataFrame, column: str) -> dict[str, str]:
+def category_lookup(categories: DataFrame, column: str, order_by: str | None = None) -> dict[str, str]:
     """Map from lower-cased category to its canonical spelling.
 
     The category list is a small dimension; its size is checked before it
     is brought to the driver.  When two entries differ only in case, the
-    first by the table's order wins.
+    one with the smallest ``order_by`` (by default, the
+    value itself) wins.
     """
-    rows = categories.select(column).limit(MAX_CATEGORIES + 1).collect()
+    rows = categories.orderBy(order_by or column).select(column).limit(MAX_CATEGORIES + 1).collect()
     if len(rows) > MAX_CATEGORIES:
         raise ValueError(f"more than {MAX_CATEGORIES} categories")
     lookup: dict[str, str] = {}

@@ -11,15 +11,21 @@ The strategy never changes the rows returned, only how Spark moves them:
   joined; neither side is broadcast, whatever its size.
 * ``salted``: for a side where a few keys hold a large share of the rows;
   those keys are spread over several tasks (see ``salted_join``).
+
+``skewed_bucket_join`` is for tables in equal buckets of which a few are far larger
+than the rest: only those are read in pieces, and no table is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bucketmerge.functions.buckets import bucket_file_pattern
+from bucketmerge.operators import tables
+
 STRATEGIES = ("colocated", "colocated_hash", "shuffled")
 
 
@@ -85,3 +91,45 @@ def salted_join(
         ),
     ).drop("_salts")
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+
+
+def skewed_bucket_join(
+    spark: SparkSession,
+    big: str,
+    small: str,
+    key: str,
+    how: str = "left",
+    split_bytes: int = 1 << 30,
+    copy_bytes: int = 64 << 20,
+) -> DataFrame:
+    """Join tables ``big`` and ``small``, stored in the same buckets on ``key``,
+    where some buckets of ``big`` are too large for one task.
+
+    Buckets with up to ``split_bytes`` of files are joined bucket by bucket.  A
+    larger one is read in as many pieces as its files have, and each piece meets
+    a copy of ``small``'s bucket, so several tasks share even a single key.  No
+    row of either table is shuffled.  Only where that copy would exceed
+    ``copy_bytes`` of files, the two buckets are joined by ``salted_join``
+    instead.  ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skewed_bucket_join supports inner and left joins")
+    big_files, small_files = tables.bucket_files(spark, big), tables.bucket_files(spark, small)
+    size = {bucket: sum(n for _, n in files) for bucket, files in big_files.items()}
+    copied = {bucket: sum(n for _, n in files) for bucket, files in small_files.items()}
+    large = sorted(bucket for bucket, n in size.items() if n > split_bytes)
+    a, b = spark.table(big), spark.table(small)
+    if not large:
+        return join_on(a, b, [key], how)
+    rest = ~F.col("_metadata.file_name").rlike(bucket_file_pattern(large))
+    out = join_on(a.where(rest), b.where(rest), [key], how)
+    by_copy = [bucket for bucket in large if copied.get(bucket, 0) <= copy_bytes]
+    for buckets in (by_copy, [bucket for bucket in large if bucket not in by_copy]):
+        if buckets:
+            # Read by path: Spark then cuts the files as it does any other.
+            pieces = spark.read.schema(a.schema).parquet(*[path for bucket in buckets for path, _ in big_files[bucket]])
+            paths = [path for bucket in buckets for path, _ in small_files.get(bucket, [])]
+            partner = spark.read.schema(b.schema).parquet(*paths) if paths else spark.createDataFrame([], b.schema)
+            joined = pieces.join(F.broadcast(partner), key, how) if buckets is by_copy else salted_join(pieces, partner, key, how)
+            out = out.unionByName(joined)
+    return out

@@ -455,3 +455,12 @@ def table_files(spark: SparkSession, name: str) -> DataFrame:
         .distinct()
         .withColumn("bucket", F.regexp_extract("file_path", r"_(\d{5})\.c\d+", 1).cast("int"))
     )
+
+
+def bucket_files(spark: SparkSession, name: str) -> dict[int, list[tuple[str, int]]]:
+    """The data files (path, bytes) of each non-empty bucket of a table."""
+    files = spark.table(name).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_name").alias("name")).distinct()
+    out: dict[int, list[tuple[str, int]]] = {}
+    for row in files.orderBy("path").collect():  # one row per file, as Spark's own listing has
+        out.setdefault(int(re.search(r"_(\d{5})\.c\d+", row["name"])[1]), []).append((row["path"], row["size"]))
+    return out

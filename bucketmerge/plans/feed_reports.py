@@ -206,7 +206,7 @@ def update_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     a quarantine table; passing ones to the table the merge reads.  Returns
     the quarantined messages."""
     db = job_database(spark)
-    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality")
+    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality", "nationality_id")
     checked = feed_violations(_messages(spark, data_dir), lookup)
     checked.where(F.col("reason").isNotNull()).write.format("parquet").saveAsTable(f"{db}.profile_updates_quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.format("parquet").saveAsTable(f"{db}.profile_updates_valid")

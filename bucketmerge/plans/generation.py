@@ -30,6 +30,11 @@ def _profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_keys(read_user_profiles(spark, data_dir), KEY)
 
 
+def stand_in_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys for a stand-in user table as large as the stored one: 1 to its number of rows."""
+    return key_range(spark, 1, read_user_profiles(spark, data_dir).count() + 1, KEY)
+
+
 def synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded name, uuid and nationality for each stored key."""
     job_database(spark)

@@ -120,6 +120,16 @@ def join_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.salted_join(feed, profiles, KEY, "left").select("update_id", KEY, "target_name", "target_uuid")
 
 
+def join_skewed_buckets(spark: SparkSession, data_dir: str, split_bytes: int = 1 << 30) -> DataFrame:
+    """``join_skewed`` of two stored tables, without moving either: the bucket that
+    the hot account fills is read in pieces, the others are joined bucket by bucket."""
+    db = job_database(spark)
+    feed = store(spark, read_profile_updates(spark, data_dir).select("update_id", KEY), db, "profile_updates")
+    profiles = read_user_profiles(spark, data_dir).select(KEY, F.col("name").alias("target_name"), F.col("uuid").alias("target_uuid"))
+    joined = joins.skewed_bucket_join(spark, feed, store(spark, profiles, db, "user_profiles"), KEY, "left", split_bytes)
+    return joined.select("update_id", KEY, "target_name", "target_uuid")
+
+
 def profiles_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored profiles that at least one feed row refers to (semi join)."""
     job_database(spark)

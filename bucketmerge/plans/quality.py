@@ -35,7 +35,7 @@ def cleanse_profiles(profiles: DataFrame, nationality_lookup: dict[str, str]) ->
 def profile_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored profile with its text in canonical form."""
     job_database(spark)
-    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality")
+    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality", "nationality_id")
     return cleanse_profiles(read_user_profiles(spark, data_dir), lookup)
 
 
@@ -92,7 +92,7 @@ def nationality_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown and missing values pooled under null."""
     job_database(spark)
     nat = read_nationalities(spark, data_dir)
-    lookup = category_lookup(nat, "nationality")
+    lookup = category_lookup(nat, "nationality", "nationality_id")
     profiles = read_user_profiles(spark, data_dir)
     counts = profiles.groupBy(canonical_category("nationality", lookup).alias("nationality")).agg(
         F.count(F.lit(1)).alias("rows")
@@ -110,7 +110,7 @@ def nationality_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct users sharing a normalised name and nationality."""
     job_database(spark)
-    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality")
+    lookup = category_lookup(read_nationalities(spark, data_dir), "nationality", "nationality_id")
     people = read_user_profiles(spark, data_dir).where(F.col(KEY).isNotNull()).select(
         KEY,
         name_key("name").alias("name_key"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bucketmerge import config
-from bucketmerge.operators import changes, joins, merge, tables
+from bucketmerge.operators import changes, joins, merge, tables, versioned_tables
 from bucketmerge.plans.common import (
     BUCKETS,
     KEY,
@@ -211,8 +211,8 @@ def apply_pending_batches(spark: SparkSession, target: str, feed: DataFrame, log
     """Merge the batches that ``log_table`` has not committed into ``target``, one
     by one in arrival order, and log an attempt for each.
 
-    ``target`` is partitioned by bucket id, so a batch only rewrites the buckets
-    it touches.  A batch that fails leaves the target as it was, is logged as
+    ``target`` is a versioned table: a batch only rewrites the buckets it touches
+    and commits them in one step.  A batch that fails leaves the target as it was, is logged as
     ``failed`` and stops the run; the batches before it stay committed.  The
     pending rows of ``feed`` are split by batch once; several tasks write a
     large batch.
@@ -232,7 +232,7 @@ def apply_pending_batches(spark: SparkSession, target: str, feed: DataFrame, log
         started, status = dt.datetime.now(dt.timezone.utc), "committed"
         try:
             source = changes.latest_per_key(changed.where(F.col("batch_id") == batch.batch_id), KEY)
-            merge.merge_into_touched_buckets(spark, target, source, KEY, one_row_per_key=True)
+            versioned_tables.merge_version(spark, target, source.select(*PROFILE_COLUMNS), one_row_per_key=True)
         except Exception:
             status = "failed"
             raise
@@ -247,12 +247,10 @@ def resume_profile_upserts(spark: SparkSession, data_dir: str, buckets: int = BU
     load log (``apply_pending_batches``)."""
     db = job_database(spark)
     target, log_table = f"{db}.user_profiles", f"{db}.load_batches"
-    profiles = read_user_profiles(spark, data_dir)
-    tables.create_bucket_partitioned_table(spark, target, profiles.schema, KEY, buckets)
-    tables.append(profiles, target, fanout=False, bucket_value_column="bucket")
+    versioned_tables.create_versioned_table(spark, read_user_profiles(spark, data_dir), target, KEY, buckets)
     read_load_batches(spark, data_dir).write.format("parquet").saveAsTable(log_table)
     apply_pending_batches(spark, target, read_profile_updates(spark, data_dir), log_table)
-    return spark.table(target).select(*PROFILE_COLUMNS)
+    return spark.table(target)
 
 
 def merge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,46 @@ def test_salted_join_equals_plain_join(spark):
     got = joins.salted_join(big, small, "k", "left", rows_per_task=200)
     assert bag(got.collect()) == bag(big.join(small, "k", "left").collect())
     assert bag(joins.salted_join(big, small, "k", "inner").collect()) == bag(big.join(small, "k").collect())
+
+
+def tasks_with(df, key):
+    return df.where(F.col("k") == key).select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.fixture()
+def small_partitions(spark):
+    """So few rows would otherwise be read and put together by one task."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "2000"}
+    with tables.session_settings(spark, settings):
+        yield
+
+
+def test_salted_join_spreads_a_hot_key(spark, small_partitions):
+    big = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id") % 50).alias("k"))
+    small = spark.createDataFrame([(k, f"p{k}") for k in range(40)], "k bigint, p string")
+    assert tasks_with(joins.salted_join(big, small, "k", "left", rows_per_task=200), 5) >= 4
+    assert tasks_with(big.join(small.hint("merge"), "k", "left"), 5) == 1
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("copy_bytes", [0, 1 << 20])
+def test_skewed_buckets_are_joined_in_pieces(spark, db, small_partitions, how, copy_bytes):
+    big = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 5).when(F.col("id") % 501 != 0, F.col("id") % 50).alias("k"))
+    small = spark.createDataFrame([(k, f"p{k}") for k in range(40)] + [(5, "dup"), (None, "none")], "k bigint, p string")
+    tables.create_bucketed_table(spark, f"{db}.big", big.schema, "k", 8)
+    for i in range(4):  # a table that grew: several files per bucket
+        tables.append(big.where(F.pmod(F.hash("id"), F.lit(4)) == i), f"{db}.big")
+    tables.store_bucketed(spark, small, f"{db}.small", "k", 8)
+    sizes = {b: sum(n for _, n in files) for b, files in tables.bucket_files(spark, f"{db}.big").items()}
+    got = joins.skewed_bucket_join(spark, f"{db}.big", f"{db}.small", "k", how, max(sizes.values()) - 1, copy_bytes)
+    assert bag(got.select("id", "k", "p").collect()) == bag(big.join(small, "k", how).select("id", "k", "p").collect())
+    assert tasks_with(got, 5) >= 4
+    if copy_bytes:
+        plan = final_plan(got)
+        assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+
+
+def test_even_buckets_are_joined_as_they_are(spark, db, sides):
+    left, right, *_ = sides
+    got = joins.skewed_bucket_join(spark, f"{db}.left4", f"{db}.right4", "k")
+    assert bag(got.collect()) == bag(left.join(right, "k", "left").collect()) and "Exchange" not in plan_text(got)

@@ -49,7 +49,7 @@ def test_cleansing_is_idempotent(spark, data_root):
     from bucketmerge.sources import read_nationalities, read_user_profiles
 
     d = f"{data_root}/sf0.001"
-    lookup = text.category_lookup(read_nationalities(spark, d), "nationality")
+    lookup = text.category_lookup(read_nationalities(spark, d), "nationality", "nationality_id")
     once = cleanse_profiles(read_user_profiles(spark, d), lookup)
     twice = cleanse_profiles(once, lookup)
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
