@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bucketmerge.llm import text_arrays as ta
@@ -30,44 +30,36 @@ def pair_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([ends, 30 * counts / np.maximum(counts.sum(axis=1), 1)[:, None]])
 
 
-def _rate(pull: np.ndarray) -> Column:
-    """1 plus the domains' pull on a document, by its chances, but not below 0."""
-    return F.greatest(F.lit(0.0), sum((F.lit(float(x)) * F.col("p")[i] for i, x in enumerate(pull)), F.lit(1.0)))
+#: Steps between two stored states of the rates: a document's rate is worked out again from the last one.
+_STORED_EVERY = 10
 
 
-def _fitted_pull(chances: DataFrame, names: list[str], share: np.ndarray) -> np.ndarray:
-    """Each domain's pull on the rates, moved until the targets are reached or come no closer.
+def _fitted_rates(chances: DataFrame, share: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """``chances`` with a ``rate`` per document, fitted by projected gradient steps, and how far domains are off, in shares of all tokens.
 
-    The moves are Newton steps, so neither long documents nor rare domains slow
-    them down. A very weak draw towards no pull keeps the fit finite where no
-    rates reach the targets.
+    What is minimised is the sum of the domains' squared distances from their target
+    tokens, each relative to what the domain holds, so that rare domains move as fast as
+    common ones. Every step moves each document's rate by its chances times those
+    distances, whatever the document's length, then raises negative rates to 0. Steps end
+    when the targets are reached or come no closer.
     """
-    size, p = F.col("n_tokens"), [F.col("p")[i] for i in range(len(names))]
-    total = float(chances.agg(F.sum(size)).first()[0] or 0)
-    pull, hold = np.zeros(len(names)), 1e-9 * total
-
-    def at(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """What the fit minimises, its slope and curvature, and the distance of expected tokens from the targets."""
-        rate = F.col("rate")
-        bends = [F.sum(F.when(rate > 0, size * a * b).otherwise(0.0)) for a in p for b in p]
-        cost, *sums = chances.withColumn("rate", _rate(pull)).agg(F.sum(size * rate * rate / 2), *[F.sum(size * rate * c) for c in p], *bends).first()
-        distance = np.array(sums[: len(p)]) - share * total
-        curvature = np.array(sums[len(p) :]).reshape(len(p), -1) + hold * np.eye(len(p))
-        return cost - share @ pull * total + hold / 2 * pull @ pull, distance + hold * pull, curvature, distance
-
+    p = [F.col("p")[i] for i in range(len(share))]
+    total, *products = chances.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * a * b) for a in p for b in p]).first()
+    rated = chances.withColumn("rate", F.lit(1.0))
     if not total:
-        return pull
-    cost, slope, curvature, distance = at(pull)
-    while (gain := slope @ (step := np.linalg.solve(curvature, slope))) > 1e-9 * total:
-        part = 1.0
-        while (new := at(pull - part * step))[0] > cost - 1e-4 * part * gain and part > 1e-6:
-            part /= 2
-        if part <= 1e-6:
-            break  # no step lowers the cost any more
-        pull, (cost, slope, curvature, distance) = pull - part * step, new
-    if np.abs(distance).max() > 1e-3 * total:
-        log.warning("No rates reach the target shares; the nearest are off by %s of all tokens", dict(zip(names, (distance / total).round(4).tolist(), strict=True)))
-    return pull
+        return rated, np.zeros(len(share))
+    holds = np.reshape(products, (len(share), -1)).sum(1)
+    scale = np.divide(1, holds, out=np.zeros(len(share)), where=holds > 0)
+    distance = lambda: np.array(rated.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * a) for a in p]).first()) - share * total
+    off, before, steps = distance(), np.inf, 0
+    while np.abs(off).max() > 1e-4 * total and (now := float(off @ (off * scale))) < before * (1 - 1e-4):
+        move = sum((F.lit(float(x)) * a for x, a in zip(off * scale, p, strict=True)), F.lit(0.0))
+        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - move))
+        before, steps = now, steps + 1
+        if steps % _STORED_EVERY == 0:
+            rated = stored(rated, "rates")
+        off = distance()
+    return rated, off / total
 
 
 def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float], *, id_column: str = "doc_id", text_column: str = "text", sample: int = 10_000) -> DataFrame:
@@ -78,8 +70,8 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float],
     for each domain of ``targets``. Rates then start at 1
     and move, never below 0 but as high as it takes, until the domains' expected
     tokens (rate * tokens * chance) are at their target share of all tokens. If no
-    rates get there, the nearest are kept and a warning is logged. Each round needs a few sums over all documents; a document's
-    rate follows from one number per domain, so nothing else is kept.
+    rates get there, the nearest are kept and a warning is logged. Each step of the fit
+    needs one sum per domain over all documents; rates stay with their documents.
 
     Returns ``doc_id``, ``n_tokens``, ``chances`` (by domain name), ``rate`` and
     ``copies``: the rate rounded up or down at random, by the id, with the rate
@@ -104,7 +96,9 @@ def mixing_rates(docs: DataFrame, domains: DataFrame, targets: dict[str, float],
         chances = model.transform(table).withColumn("p", F.array(*[found[i] if i in seen else F.lit(0.0) for i in range(len(names))]))
     chances = stored(chances.select("doc_id", "n_tokens", "p"), "chances")
 
-    rate = _rate(_fitted_pull(chances, names, share))
-    chosen = chances.withColumn("rate", F.when(F.col("n_tokens") > 0, rate).otherwise(1.0))
+    rated, off = _fitted_rates(chances, share)
+    if np.abs(off).max() > 1e-3:
+        log.warning("No rates reach the target shares; the nearest are off by %s of all tokens", dict(zip(names, off.round(4).tolist(), strict=True)))
+    chosen = rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return chosen.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.map_from_arrays(F.array(*map(F.lit, names)), "p").alias("chances"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))

@@ -56,7 +56,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -
             here = ids[first : first + len(count)]
             identity = [x.tobytes() for x in here]  # texts without words are like no other
             signature, band = [b""] * len(count), [[]] * len(count)
-            short = (least >> np.uint64(48)).astype(np.uint16)
+            short = (ta.mix(least) >> np.uint64(48)).astype(np.uint16)  # the highest bits of a long text's minima are all zero
             for i, at in enumerate(some):
                 identity[at], signature[at], band[at] = sets[i].tobytes(), short[i].tobytes(), keys[i].view(np.int64)
             yield pa.RecordBatch.from_pydict({"doc_id": here, "n_shingles": count, "same": pa.array(identity, pa.binary()), "signature": pa.array(signature, pa.binary()), "bands": pa.array(band, pa.list_(pa.int64()))})

@@ -109,16 +109,18 @@ def nearest_vectors(vectors: DataFrame, queries: str, *, id_column: str = "vec_i
     binary digit. A query adds the bitmaps of its weights, then keeps rows from
     the most significant digit of the sum down, so its answer is exact.
 
-    Vectors take no part if they are null, of another length than most, or hold a
-    null or non-finite component. Running the search fails if components are so
-    large that a score may not fit a long. Repeated ids are ranked as rows of
-    their own but never for themselves. Other columns are ignored.
+    Vectors take no part if they are null or hold a null or non-finite component.
+    Vectors of different lengths raise an error, and the search fails if components
+    are so large that a score may not fit a long. Rows that repeat an id are ranked as
+    rows of their own but never for themselves; as a query they ask once, with the
+    smallest of their vectors. Other columns are ignored.
     """
     component = lambda x: x.cast("double")
     good = F.forall(vector_column, lambda x: F.coalesce(F.abs(component(x)) < float("inf"), F.lit(False)))  # NaN counts as larger
     rows = vectors.where(F.col(vector_column).isNotNull() & good & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("vec_id"), F.transform(vector_column, lambda x: F.floor(component(x) * scale).cast("long")).alias("values"), F.expr(queries).alias("asks"))
-    sizes = rows.agg(F.mode(F.size("values")), F.count("*"), F.count_if("asks")).first()
-    rows = rows.where(F.size("values") == F.lit(sizes[0] or 0))
+    sizes = rows.agg(F.max(F.size("values")), F.count("*"), F.count_if("asks"), F.min(F.size("values"))).first()
+    if sizes[0] != sizes[3]:
+        raise ValueError(f"vectors have {sizes[3]} to {sizes[0]} components; all need the same number")
     parts, chunks = sizes[1] // part_rows + 1, sizes[2] // 256 + 1
     index = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).select("part", "vec_id", "values").groupBy("part").applyInArrow(_index, "part int, ids binary, low binary, digits int, slices binary")
 
@@ -126,7 +128,7 @@ def nearest_vectors(vectors: DataFrame, queries: str, *, id_column: str = "vec_i
         data = np.column_stack([asked["vec_id"].to_numpy(), np.stack(asked["values"].to_numpy())])
         return pa.table({"queries": pa.array([data.tobytes()], pa.binary())})
 
-    asked = rows.where("asks").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks))).select("chunk", "vec_id", "values").groupBy("chunk").applyInArrow(packed, "queries binary")
+    asked = rows.where("asks").groupBy("vec_id").agg(F.min("values").alias("values")).withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks))).select("chunk", "vec_id", "values").groupBy("chunk").applyInArrow(packed, "queries binary")
     pairs = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(index, "part").repartition(parts * chunks)
     found = pairs.mapInArrow(lambda b: _search(b, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -13,7 +13,7 @@ def test_matches_brute_force(spark, part_rows):
     rng = random.Random(4)
     vectors = {i: [round(rng.gauss(0, 0.4), 3) for _ in range(8)] for i in range(300)}
     vectors |= {i: vectors[5] for i in range(300, 330)} | {330: [0.0] * 8, 331: [1000.0, -1000.0] + [0.0] * 6}
-    odd = [(400, None, ""), (401, [None] + [0.0] * 7, ""), (402, [float("nan")] * 8, ""), (403, [float("inf")] * 8, ""), (404, [1.0], ""), (405, [], "")]
+    odd = [(400, None, ""), (401, [None] + [0.0] * 7, ""), (402, [float("nan")] * 8, ""), (403, [float("inf")] * 8, "")]
     df = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()] + odd, SCHEMA)
     whole = {r.vec_id: [math.floor(64 * float(x)) for x in r.embedding] for r in df.where("vec_id < 400").collect()}
     expected = []
@@ -43,3 +43,14 @@ def test_scores_that_fit_no_long_are_refused(spark, size):
     df = spark.createDataFrame([(1, [size], ""), (2, [size], "")], SCHEMA)
     with pytest.raises(Exception, match="fit a long"):
         nearest_vectors(df, "true").collect()
+
+
+def test_repeated_query_rows_ask_once(spark):
+    rows = [(1, [1.0], "")] * 2 + [(2, [0.9], ""), (3, [0.8], ""), (4, [0.7], "")]
+    out = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "vec_id in (1, 2)", k=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in out) == [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 1, 1), (2, 2, 1), (2, 3, 3)]
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    with pytest.raises(ValueError, match="components"):
+        nearest_vectors(spark.createDataFrame([(1, [1.0], ""), (2, [1.0, 2.0], "")], SCHEMA), "true")
