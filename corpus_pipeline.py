@@ -47,10 +47,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that languages reach their share of tokens; ``copy`` numbers a document's rows."""
+    """Repeat or leave out documents so that languages reach their share of tokens.
+
+    Adds each document's ``rate``, and ``copy``, which numbers its rows; where
+    documents have such a column already, the new one ends in ``_in_mix``.
+    """
     rates = mixing_rates(docs, docs.select("doc_id", "lang"), jobs.LANGUAGE_TARGETS).where("copies > 0").dropDuplicates(["doc_id"])
-    copies = docs.join(rates.select("doc_id", "rate", "copies"), "doc_id")
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "rate", "copy")
+    new = [F.col("_mix.rate"), F.explode(F.sequence(F.lit(1), "_mix.copies"))]
+    names = [c + "_in_mix" * (c in docs.columns) for c in ("rate", "copy")]
+    copies = docs.join(rates.select("doc_id", F.struct("rate", "copies").alias("_mix")), "doc_id")
+    return copies.select(*docs.columns, *[c.alias(name) for c, name in zip(new, names, strict=True)])
 
 
 STAGES = [
