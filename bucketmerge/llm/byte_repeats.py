@@ -90,7 +90,7 @@ def _least(values: np.ndarray, after: np.ndarray, last: np.ndarray) -> np.ndarra
     return out
 
 
-def remove_repeated_bytes(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", window: int = 50, batch_bytes: int = 16 << 20, common_documents: int = 20_000, with_text: bool = False) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", window: int = 50, batch_bytes: int = 8 << 20, common_documents: int = 20_000, with_text: bool = False) -> DataFrame:
     """Remove each byte covered by a ``window``-byte string that also starts in a
     document with a smaller id.
 

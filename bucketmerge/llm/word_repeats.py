@@ -26,7 +26,7 @@ def sorted_windows(data: np.ndarray, cuts: np.ndarray, ends: np.ndarray, window:
     return ranks
 
 
-def remove_repeated_words(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", window: int = 50, batch_bytes: int = 16 << 20, common_documents: int = 20_000, with_text: bool = False) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", window: int = 50, batch_bytes: int = 8 << 20, common_documents: int = 20_000, with_text: bool = False) -> DataFrame:
     """Remove each word covered by a ``window``-word sequence that also starts in
     a document with a smaller id.
 
