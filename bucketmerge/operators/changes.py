@@ -1,5 +1,5 @@
 """Reductions of a change feed: copies removed, latest change per key,
-validity history.
+validity history, what each change changed.
 
 A feed row carries the full new profile of one key.  Redelivered messages
 are exact copies (same message id), so deduplication groups by every
@@ -138,3 +138,53 @@ def validity_history(
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def _previous_id(rows: DataFrame, key: str, slices: tuple[str, ...]) -> DataFrame:
+    """``rows`` (key, _time, _id) with ``_previous``, the id before each one of its key by (time, id).
+
+    A window sees one slice of a key's time, here ``slices[0]``. The last rows of the
+    slices are linked in the same way over longer slices, at last over all that are left.
+    """
+    before = F.lag("_id").over(Window.partitionBy(key, *(["_slice"] if slices else [])).orderBy("_time", "_id"))
+    if not slices:
+        return rows.withColumn("_previous", before)
+    sliced = rows.withColumn("_slice", F.date_trunc(slices[0], "_time"))
+    last = sliced.groupBy(key, "_slice").agg(F.max(F.struct("_time", "_id")).alias("_last"))
+    linked = _previous_id(last.select(key, F.col("_slice").alias("_time"), F.col("_last._id").alias("_id")), key, slices[1:])
+    earlier = linked.select(F.col(key).alias("_key"), F.col("_time").alias("_start"), F.col("_previous").alias("_earlier"))
+    joined = sliced.withColumn("_own", before).join(earlier, (F.col(key) == F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_start")), "left")
+    return joined.select(key, "_time", "_id", F.coalesce("_own", "_earlier").alias("_previous"))
+
+
+def value_changes(
+    feed: DataFrame,
+    stored: DataFrame,
+    columns: list[str],
+    key: str = "user_id",
+    time_column: str = "changed_at",
+    id_column: str = "update_id",
+) -> DataFrame:
+    """One row per message and column of ``columns`` whose value it changes, with the value before and after.
+
+    The value before is that of the key's previous message by time (those without one
+    come first), then id; for its first message, the one in ``stored``. Keys that
+    ``stored`` lacks had nulls, as had columns in which a key's stored rows differ.
+    Messages without a key are left out, copies count once, and text is compared exactly.
+
+    Only ids and times pass through windows, cut by minute, then by day. The values
+    are fetched by message id, so a key with very many changes is spread like any others.
+    """
+    messages = feed.where(F.col(key).isNotNull()).dropDuplicates([id_column])
+    links = _previous_id(messages.select(key, F.col(time_column).alias("_time"), F.col(id_column).alias("_id")), key, ("minute", "day"))
+    agreed = [F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c) for c in columns]
+    first = stored.where(F.col(key).isNotNull()).groupBy(key).agg(*agreed)
+    # Values before a message are found under the previous message's id or, without one, under the key.
+    before = messages.select(F.col(id_column).alias("_from"), F.lit(False).alias("_stored"), F.struct(*columns).alias("_old")).unionByName(
+        first.select(F.col(key).alias("_from"), F.lit(True).alias("_stored"), F.struct(*columns).alias("_old"))
+    )
+    linked = messages.join(links.select(F.col("_id").alias(id_column), "_previous"), id_column)
+    sought = linked.withColumn("_from", F.coalesce("_previous", key)).withColumn("_stored", F.col("_previous").isNull())
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").alias("old_value"), F.col(c).alias("new_value")) for c in columns])
+    differing = F.filter(pairs, lambda p: ~p.old_value.eqNullSafe(p.new_value))
+    return sought.join(before, ["_from", "_stored"], "left").select(id_column, key, time_column, F.inline(differing))

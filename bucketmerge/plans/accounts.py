@@ -1,4 +1,4 @@
-"""Jobs that look at accounts as a whole: which belong together, what each looked like, the curated table."""
+"""Jobs that look at accounts as a whole: which belong together, what each looked like and when it changed, the curated table."""
 
 from __future__ import annotations
 
@@ -47,6 +47,15 @@ def profile_history_as_of(spark: SparkSession, data_dir: str, instant: dt.dateti
     return joined.select(F.coalesce(KEY, "_user").alias(KEY), origin.alias("origin"), "update_id", "valid_from", "valid_to", *VALUE_COLUMNS, *[f"stored_{c}" for c in VALUE_COLUMNS])
 
 
+def profile_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a profile value in the feed, with the value before and after it.
+
+    A user's first change is compared with its stored row.
+    """
+    job_database(spark)
+    return changes.value_changes(read_profile_updates(spark, data_dir), read_user_profiles(spark, data_dir), VALUE_COLUMNS, KEY)
+
+
 def curated_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the profile table that others read: one row per user, in canonical text.
 
