@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from bucketmerge.llm.decontamination import contaminated
+from bucketmerge.llm.decontamination import contaminated, greedy_tiles
 from bucketmerge.llm.mixing import mixing_rates
 
 SCHEMA = "doc_id long, text string, item_id string"
@@ -24,6 +26,47 @@ def test_copied_rearranged_and_clean_documents(spark):
     assert contaminated(spark.createDataFrame(docs, SCHEMA), items.limit(0)).count() == 0
 
 
+def tiles_by_trying_all(item, text, seed):
+    """Mark the longest common run of free words, first in the item, then in the text, as long as there is one."""
+    free, covered = ([True] * len(item), [True] * len(text)), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free[0][i + n] and free[1][j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < seed:
+            return covered
+        free[0][i : i + n], free[1][j : j + n] = [False] * n, [False] * n
+        covered += n
+
+
+def every(words, seed):
+    """A number for every ``seed`` words that equals only its like."""
+    return np.array([sum(w * 7**k for k, w in enumerate(words[i : i + seed])) for i in range(len(words) - seed + 1)], np.uint64)
+
+
+def test_tiles_equal_those_of_trying_all_runs():
+    rng = random.Random(9)
+    for _ in range(300):
+        kinds, seed = rng.randint(1, 6), rng.randint(2, 4)
+        item, text = ([rng.randrange(kinds) for _ in range(rng.randint(0, n))] for n in (25, 40))
+        if rng.random() < 0.5:
+            text[5:5] = item[8:20]
+        assert greedy_tiles(every(item, seed), every(text, seed), seed) == tiles_by_trying_all(item, text, seed)
+
+
+def test_one_word_again_and_again_takes_little_memory():
+    item, text = np.full(2_000, 5, np.uint64), np.full(20_000, 5, np.uint64)
+    tracemalloc.start()
+    assert greedy_tiles(item, text, 5) == 2_004
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(6)
     rows = []
