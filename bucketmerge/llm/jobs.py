@@ -71,7 +71,7 @@ URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address may enter the corpus."""
-    labelled = spark.createDataFrame(url_filter.LABELLED_URLS, "label int, url string")
+    labelled = spark.createDataFrame(url_filter.labelled_urls(), "label int, url string")
     return url_filter.judge_urls(read(spark, data_dir, "pages"), URL_RULES, labelled)
 
 

@@ -8,21 +8,50 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Invented addresses of the kinds a text corpus should leave out (1) or can use (0).
-LABELLED_URLS = [
-    *[(1, f"http://{host}.example.com/{path}") for host, path in [
-        ("cheap-pills", "buy/now"), ("www.cheap-pills", "en/12"), ("best-casino", "bonus/free-spins"), ("casino-slots", "win"), ("online-poker", "jackpot"),
-        ("hot-singles", "chat/adult"), ("xxx-videos", "adult/clip1.html"), ("adult-cams", "live"), ("free-porn", "watch/22"), ("replica-watches", "shop/sale"),
-        ("fast-loans", "payday/apply"), ("payday-loan", "cash"), ("crack-serial", "download/keygen.exe"), ("warez", "torrent/full"), ("free-download", "crack/setup.exe"),
-        ("viagra-shop", "cheap/order"), ("cheap-meds", "pills/order"), ("seo-links", "buy-backlinks"), ("win-prize", "claim?id=7"), ("betting-tips", "odds/bet"),
-    ]],
-    *[(0, f"https://{host}.example.com/{path}") for host, path in [
-        ("www.library", "en/books/12"), ("news", "2024/05/article.html"), ("blog.garden", "en/148.html"), ("docs", "guide/install"), ("www.museum", "fr/176/"),
-        ("university", "courses/history"), ("m.weather", "de/forecast"), ("forum.travel", "topic/929"), ("www.recipes", "soup/564"), ("science", "papers/304"),
-        ("blog.stories", "es/254"), ("www.city", "council/minutes"), ("maps", "en/231"), ("school", "lessons/math"), ("www.health", "advice/sleep"),
-        ("music", "reviews/925"), ("archive", "letters/1901"), ("www.sports", "results/18"), ("wiki", "page/river"), ("help", "faq/accounts"),
-    ]],
-]
+#: Words that make up the hosts a text corpus should leave out, by kind.
+UNWANTED_WORDS = {
+    "advertising": "ads banner click tracker popup sponsor affiliate pixel",
+    "adult": "adult sex porn xxx cams nude escort singles",
+    "gambling": "casino poker slots betting jackpot roulette bonus spins",
+    "medicines": "pills viagra meds pharma cialis dosage discount steroid",
+    "spam": "spam backlinks seo linkfarm bulkmail followers traffic spinner",
+    "fraud": "prize loans payday replica giftcard crypto reward cheap",
+    "piracy": "warez crack serial keygen torrent nulled cracked download",
+}
+
+#: Words that make up hosts it can use.
+USEFUL_WORDS = {
+    "knowledge": "library museum science history physics archive wiki atlas",
+    "news": "news herald gazette tribune evening chronicle observer post",
+    "organisations": "foundation association education institution council federation station nation",
+    "places": "oak bridge river hart berg stadt ville monte",
+    "families": "thorn keller moreau fernandez lehmann whitaker ortega brandt",
+    "trades": "bakery garden books pottery tailor timber vineyard clock",
+    "pastimes": "recipes travel chess hiking birds choir theatre knitting",
+    "services": "school health transport maps courses clinic parks weather",
+}
+
+_PREFIXES = ("", "www.", "m.", "blog.")
+_ENDINGS = ("com", "net", "org")
+_PATHS = ("/", "/en/12", "/de/803/", "/fr/176.html", "/es/2540", "", "/about", "/2024/05/post.html", "/shop/item/7", "/page/31")
+
+
+def labelled_urls() -> list[tuple[int, str]]:
+    """Invented addresses to learn from, as (1: leave out or 0: use, address).
+
+    A host joins two words of one kind, as such hosts mostly do, so each word occurs in
+    four of them. Prefixes, endings and paths go round in the same way for both labels:
+    only the hosts tell them apart.
+    """
+    rows = []
+    for label, kinds in ((1, UNWANTED_WORDS), (0, USEFUL_WORDS)):
+        for words in map(str.split, kinds.values()):
+            for i, word in enumerate(words):
+                for step, joint in ((1, "-"), (3, "")):
+                    n = len(rows)
+                    host = f"{_PREFIXES[n % 4]}{word}{joint}{words[(i + step) % len(words)]}.example.{_ENDINGS[n % 3]}"
+                    rows.append((label, f"https://{host}{_PATHS[n % 10]}"))
+    return rows
 
 
 def _grams(host: Column, path: Column, sizes: tuple[int, ...]) -> Column:

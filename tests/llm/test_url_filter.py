@@ -1,11 +1,11 @@
-from bucketmerge.llm.url_filter import LABELLED_URLS, judge_urls
+from bucketmerge.llm.url_filter import judge_urls, labelled_urls
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
 
 def judged(spark, urls):
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    out = judge_urls(pages, RULES, spark.createDataFrame(LABELLED_URLS, "label int, url string"))
+    out = judge_urls(pages, RULES, spark.createDataFrame(labelled_urls(), "label int, url string"))
     return [tuple(r[1:]) for r in sorted(out.collect())]
 
 
@@ -24,5 +24,15 @@ def test_classifier_on_addresses_it_has_not_seen(spark):
     assert [r[3] for r in out] == ["block", "block", "allow", "allow"]
 
 
+def test_accuracy_on_hosts_kept_apart(spark):
+    """A fifth of the hosts is judged by what the others teach."""
+    rows = labelled_urls()
+    apart, known = rows[::5], [r for i, r in enumerate(rows) if i % 5]
+    pages = spark.createDataFrame([(i, u) for i, (_, u) in enumerate(apart)], "page_id long, url string")
+    out = judge_urls(pages, [], spark.createDataFrame(known, "label int, url string")).collect()
+    right = sum((r.verdict == "block") == (apart[r.page_id][0] == 1) for r in out)
+    assert len(out) == len(apart) and right >= 0.9 * len(apart)
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == []
