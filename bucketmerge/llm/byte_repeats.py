@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from bucketmerge.llm import text_arrays as ta
 from bucketmerge.llm.repeats import find_repeats
 
 
@@ -59,9 +60,37 @@ def collection_transform(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray
     return np.where(transform == absent, np.int16(-1), transform.astype(np.int16)), shared[:-1], heads[:256]
 
 
+def with_shared_windows(data: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    """The strings that hold a window whose hash also occurs in another string."""
+    starts = np.append(0, ends[:-1])
+    windows = np.maximum(ends - starts - window + 1, 0)
+    at = ta.ranges(starts, windows)
+    hashes = ta.span_hashes(data, at, at + window)
+    order = np.argsort(hashes, kind="stable")  # equal windows stay in the order of their strings
+    hashes, string = hashes[order], np.repeat(np.arange(len(ends)), windows)[order]
+    pair = np.flatnonzero((hashes[1:] == hashes[:-1]) & (string[1:] != string[:-1]))
+    return np.unique(np.concatenate([string[pair], string[pair + 1]]))
+
+
 def suffix_windows(data: np.ndarray, cuts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
-    """Number all windows of bytes so that equal windows get equal numbers:
-    neighbours in suffix order that share at least ``window`` bytes."""
+    """Number all windows of bytes so that equal windows get equal numbers.
+
+    Strings that have no window in common with another one are left out of the
+    suffix order: most strings share a minimiser by chance only, and more of them do
+    the larger a corpus is.
+    """
+    chosen = with_shared_windows(data, ends, window)
+    lengths = np.diff(ends, prepend=0)
+    at = ta.ranges((ends - lengths)[chosen], lengths[chosen])
+    classes = np.arange(len(data))
+    if len(chosen):
+        classes[at] = len(data) + _numbered(data[at], np.cumsum(lengths[chosen]), window)
+    return classes
+
+
+def _numbered(data: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    """Numbers of windows by suffix order: neighbours in it that share at least
+    ``window`` bytes get the same one."""
     transform, shared, heads = collection_transform(data, ends)
     number = np.cumsum(shared < window)
     # Where each suffix goes when the symbol before it is put in front.

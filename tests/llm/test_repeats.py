@@ -2,8 +2,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
+from bucketmerge.llm import byte_repeats
 from bucketmerge.llm.byte_repeats import remove_repeated_bytes
 from bucketmerge.llm.word_repeats import remove_repeated_words
 
@@ -72,3 +74,15 @@ def test_no_documents_and_kept_text(spark, remove):
     passage = " ".join(f"w{i}" for i in range(60))
     out = remove(spark.createDataFrame([(1, passage, ""), (2, f"before {passage} after", "")], SCHEMA), with_text=True)
     assert {r.doc_id: r.kept_text.split() for r in out.collect()} == {1: passage.split(), 2: ["before", "after"]}
+
+
+def test_only_strings_with_a_window_in_common_are_put_in_suffix_order(monkeypatch):
+    # Invented strings: the first and the last share six bytes, the second repeats only itself.
+    strings = [b"xxabcdef", b"ghghghghgh", b"ijklmnop", b"abcdefyy"]
+    data, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum([len(s) for s in strings])
+    ordered = []
+    original = byte_repeats.collection_transform
+    monkeypatch.setattr(byte_repeats, "collection_transform", lambda data, ends: ordered.append(bytes(data)) or original(data, ends))
+    classes = byte_repeats.suffix_windows(data, np.arange(len(data) + 1), ends, 6)
+    assert ordered == [b"xxabcdefabcdefyy"]
+    assert classes[2] == classes[26] and len({int(classes[i]) for i in (0, 1, 2, 18, 19, 20, 27, 28)}) == 8
