@@ -1,26 +1,29 @@
 """Streaming versions of the feed jobs.
 
 The change feed lands as Parquet files in a folder, one file per load batch.
-Every micro-batch takes one file, the oldest first, so results don't depend on
-how many had landed when a job ran.  Each job is a streaming query over that folder with a
+A micro-batch takes many files, the oldest first, and treats them as if they had
+come one by one, so results don't depend on how many had landed when a job ran and
+a long backlog doesn't cost a micro-batch per file.  Each job is a streaming query over that folder with a
 checkpoint, so it can be stopped and restarted at any time: Spark's offset
 and commit logs make every landed file count exactly once, and the state of
 stateful operators (deduplication keys, the event-time watermark) is
 restored from the checkpoint.
 
-Late data: ``withWatermark("changed_at", "24 hours")`` sets, before each
-micro-batch, a watermark of the greatest change time seen in earlier
-micro-batches minus 24 hours.  The stateful deduplication drops rows older
-than that and passes each message id on once.
+Late data: a row is late if it is more than 24 hours older than the greatest
+change time in the files before its own.  ``withWatermark("changed_at", "24 hours")``
+applies that between micro-batches and lets the stateful deduplication, which passes
+each message id on once, forget old ids; ``on_time`` applies it file by file.  Copies
+of a message carry the same load batch, so they lie in one file.
 
-Sinks are exactly-once: the file sink commits through its own log, and
-``foreachBatch`` sinks write each epoch idempotently (an epoch replayed
+Sinks are exactly-once: they write each epoch idempotently (an epoch replayed
 after a failure overwrites its own output or re-applies the same upsert).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,16 +32,21 @@ from bucketmerge.sources import UPDATE_SCHEMA
 
 KEY = "user_id"
 WATERMARK = "24 hours"
+BATCH_BYTES = 1 << 30
+# When a row's file landed: files are in order of their time, then path.
+ARRIVAL = ["_landed_at", "_file"]
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing folder as a stream of change messages, with the feed's
-    declared schema (files are never inferred), one landed file at a time."""
-    return spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    declared schema (files are never inferred) and each row's ``ARRIVAL``."""
+    stream = spark.readStream.schema(UPDATE_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing_dir)
+    arrival = (F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"))
+    return stream.select(*UPDATE_SCHEMA.names, *[c.alias(name) for c, name in zip(arrival, ARRIVAL, strict=True)])
 
 
 def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
-    """Messages on time for the watermark, each message id once.
+    """Messages on time for the micro-batch's watermark, each message id once.
 
     Copies of a message are identical, so deduplicating on the id and the
     event time keeps state per message until the watermark passes it.
@@ -46,6 +54,38 @@ def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return stream.withWatermark("changed_at", delay).dropDuplicates(["update_id", "changed_at"])
 
 
+def on_time(batch: DataFrame, epoch_id: int, newest_dir: str, delay: str = WATERMARK) -> DataFrame:
+    """The rows of a micro-batch that are not late for the files before their own.
+
+    ``newest_dir`` keeps the greatest change time of each epoch, for the epochs after it.
+    """
+    files = batch.groupBy(*ARRIVAL).agg(F.max("changed_at").alias("_newest")).persist()
+    try:
+        files.agg(F.max("_newest").alias("newest")).write.mode("overwrite").parquet(f"{newest_dir}/epoch={epoch_id}")
+        epochs = batch.sparkSession.read.schema("newest timestamp, epoch long").parquet(newest_dir)
+        earlier = epochs.where(F.col("epoch") < epoch_id).agg(F.max("newest")).first()[0]
+        # One row per file reaches this window.
+        before = F.max("_newest").over(Window.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1))
+        limits = files.select("_file", (F.greatest(before, F.lit(earlier).cast("timestamp")) - F.expr(f"INTERVAL {delay}")).alias("_limit")).localCheckpoint()
+    finally:
+        files.unpersist()
+    late = F.coalesce(F.col("changed_at") < F.col("_limit"), F.lit(False))
+    return batch.join(F.broadcast(limits), "_file").where(~late).select(*UPDATE_SCHEMA.names)
+
+
+def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Give each micro-batch's kept messages to ``write``, with the epoch's number."""
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            write(on_time(batch, epoch_id, f"{checkpoint}/newest"), epoch_id)
+        finally:
+            batch.unpersist()
+
+    _run(spark, kept_messages(read_feed_stream(spark, landing_dir)).writeStream.foreachBatch(write_epoch), checkpoint)
+
+
 def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     """Run a query until everything landed so far is processed.
 
@@ -73,15 +113,18 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
 
 def run_dedupe(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str) -> None:
     """Process all landed, unprocessed files: pass on each kept message once
-    to a Parquet file sink (columns update_id, batch_id, user_id,
-    changed_at)."""
-    kept = kept_messages(read_feed_stream(spark, landing_dir)).select("update_id", "batch_id", KEY, "changed_at")
-    _run(spark, kept.writeStream.format("parquet").option("path", output_dir).outputMode("append"), checkpoint)
+    to ``output_dir/epoch=<id>`` (columns update_id, batch_id, user_id,
+    changed_at), overwriting a replayed epoch."""
+
+    def write_epoch(kept: DataFrame, epoch_id: int) -> None:
+        kept.select("update_id", "batch_id", KEY, "changed_at").write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id}")
+
+    _for_kept(spark, landing_dir, checkpoint, write_epoch)
 
 
 def read_dedupe_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Messages passed on so far (only files the sink has committed)."""
-    return spark.read.parquet(output_dir)
+    """Messages passed on so far."""
+    return spark.read.parquet(output_dir).drop("epoch")
 
 
 def run_hourly_counts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str) -> None:
@@ -91,16 +134,15 @@ def run_hourly_counts(spark: SparkSession, landing_dir: str, output_dir: str, ch
     written to ``output_dir/epoch=<id>``, overwriting a replayed epoch.
     """
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+    def write_epoch(kept: DataFrame, epoch_id: int) -> None:
         # An empty epoch (one that only advances the watermark) still writes
         # its empty folder, so a replay finds the same output.
-        partial = batch.groupBy(F.date_trunc("hour", "changed_at").alias("window_start"), KEY).agg(
+        partial = kept.groupBy(F.date_trunc("hour", "changed_at").alias("window_start"), KEY).agg(
             F.count(F.lit(1)).alias("updates")
         )
         partial.write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id}")
 
-    kept = kept_messages(read_feed_stream(spark, landing_dir))
-    _run(spark, kept.writeStream.foreachBatch(write_epoch), checkpoint)
+    _for_kept(spark, landing_dir, checkpoint, write_epoch)
 
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -136,21 +178,15 @@ def run_latest_state(
     def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return changes.latest_per_key(stored.unionByName(new.select(*stored.columns)), KEY)
 
-    def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            new = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()).select(*columns), KEY)
-            merge.rewrite_touched_buckets(batch.sparkSession, state_table, new, KEY, keep_latest)
-        finally:
-            batch.unpersist()
+    def merge_epoch(kept: DataFrame, epoch_id: int) -> None:
+        if not kept.isEmpty():
+            new = changes.latest_per_key(kept.select(*columns), KEY)
+            merge.rewrite_touched_buckets(kept.sparkSession, state_table, new, KEY, keep_latest)
 
     if not spark.catalog.tableExists(state_table):
         schema = T.StructType([UPDATE_SCHEMA[c] for c in columns])
         tables.create_bucket_partitioned_table(spark, state_table, schema, KEY, num_buckets)
-    kept = kept_messages(read_feed_stream(spark, landing_dir))
-    _run(spark, kept.writeStream.foreachBatch(merge_epoch), checkpoint)
+    _for_kept(spark, landing_dir, checkpoint, merge_epoch)
     # Micro-batches run in a session of their own; drop this session's
     # cached file listing of the rewritten table.
     spark.catalog.refreshTable(state_table)
@@ -164,14 +200,14 @@ def read_latest_state(spark: SparkSession, state_table: str) -> DataFrame:
 def run_profile_upsert(
     spark: SparkSession, landing_dir: str, target_table: str, quarantine_table: str, checkpoint: str
 ) -> None:
-    """Upsert every landed, unprocessed micro-batch into ``target_table``.
+    """Upsert every landed, unprocessed file into ``target_table``.
 
     Per micro-batch: rows without a key go to ``quarantine_table``; the rest
-    are reduced to each user's latest change in the batch and merged into
-    the bucketed target.  A target partitioned by bucket id (see
+    are reduced to each user's latest change in the last file that holds the user,
+    which is what merging file by file leaves, and merged into the bucketed target.  A target partitioned by bucket id (see
     ``tables.create_bucket_partitioned_table``) has only the touched
     buckets rewritten; a plain bucketed target is rewritten as a whole.  A user's
-    final values come from the last micro-batch holding it.  Re-applying a
+    final values come from the last load batch holding it.  Re-applying a
     replayed epoch gives the same table, and the quarantine write of an
     epoch replaces its own earlier rows.
     """
@@ -182,12 +218,12 @@ def run_profile_upsert(
         try:
             if batch.isEmpty():
                 return
-            bad = batch.where(F.col(KEY).isNull()).withColumn("epoch", F.lit(epoch_id))
+            bad = batch.where(F.col(KEY).isNull()).drop(*ARRIVAL).withColumn("epoch", F.lit(epoch_id))
             if not session.catalog.tableExists(quarantine_table):
                 bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
             with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
                 bad.write.insertInto(quarantine_table, overwrite=True)
-            source = changes.latest_per_key(batch.where(F.col(KEY).isNotNull()), KEY)  # one row per key
+            source = changes.latest_per_key(batch, KEY, (*ARRIVAL, "changed_at", "update_id"))  # one row per key
             if "bucket" in tables.table_layout(session, target_table).partition_columns:
                 merge.merge_into_touched_buckets(session, target_table, source, KEY, one_row_per_key=True)
             else:

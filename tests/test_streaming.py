@@ -150,3 +150,13 @@ def test_a_backlog_gives_the_same_rows_as_one_run_per_batch(spark):
         results.append([bag(f.collect()) for f in frames])
     assert results[0] == results[1]
     assert {r[1] for r in results[1][3]} == {"c", "late", "d"}
+
+
+def test_a_backlog_is_worked_off_in_one_micro_batch(spark):
+    landing, out, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    feed_stream.run_dedupe(spark, landing, out, ckpt)
+    assert {r.update_id for r in feed_stream.read_dedupe_output(spark, out).collect()} == {1, 2, 3, 4, 6}
+    epochs = spark.read.parquet(out).select("epoch").distinct().count()
+    assert epochs == 1
