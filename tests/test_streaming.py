@@ -160,3 +160,16 @@ def test_a_backlog_is_worked_off_in_one_micro_batch(spark):
     assert {r.update_id for r in feed_stream.read_dedupe_output(spark, out).collect()} == {1, 2, 3, 4, 6}
     epochs = spark.read.parquet(out).select("epoch").distinct().count()
     assert epochs == 1
+
+
+def data_epochs(spark, checkpoint):
+    return spark.read.parquet(f"{checkpoint}/newest").where("newest is not null").count()
+
+
+def test_latest_changes_of_a_backlog_take_one_micro_batch(spark, db):
+    landing, _, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    feed_stream.run_latest_state(spark, landing, f"{db}.latest", ckpt)
+    assert {(r.user_id, r.update_id) for r in feed_stream.read_latest_state(spark, f"{db}.latest").collect()} == {(7, 3), (8, 2), (9, 6)}
+    assert data_epochs(spark, ckpt) == 1
