@@ -173,3 +173,12 @@ def test_latest_changes_of_a_backlog_take_one_micro_batch(spark, db):
     feed_stream.run_latest_state(spark, landing, f"{db}.latest", ckpt)
     assert {(r.user_id, r.update_id) for r in feed_stream.read_latest_state(spark, f"{db}.latest").collect()} == {(7, 3), (8, 2), (9, 6)}
     assert data_epochs(spark, ckpt) == 1
+
+
+def test_hourly_counts_of_a_backlog_take_one_micro_batch(spark):
+    landing, out, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    feed_stream.run_hourly_counts(spark, landing, out, ckpt)
+    assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
+    assert data_epochs(spark, ckpt) == 1
