@@ -182,3 +182,17 @@ def test_hourly_counts_of_a_backlog_take_one_micro_batch(spark):
     feed_stream.run_hourly_counts(spark, landing, out, ckpt)
     assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
     assert data_epochs(spark, ckpt) == 1
+
+
+def test_a_backlog_is_merged_into_the_profiles_once(spark, db, monkeypatch):
+    merges = []
+    original = feed_stream.merge.merge_into_touched_buckets
+    monkeypatch.setattr(feed_stream.merge, "merge_into_touched_buckets", lambda *a, **k: merges.append(a) or original(*a, **k))
+    target = f"{db}.profiles"
+    tables.create_bucket_partitioned_table(spark, target, PROFILE_SCHEMA, "user_id", 4)
+    landing, _, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
+    assert bag(spark.table(target).select("user_id", "name").collect()) == bag([(7, "c"), (8, "late"), (9, "d")])
+    assert len(merges) == 1
