@@ -170,3 +170,22 @@ def test_drop_removes_replaced_files_too(spark, db):
     assert exist == [False, True, True]
     tables.drop_table(spark, name)
     assert not any(os.path.exists(f.replace("file:", "")) for f in folders)
+
+
+def test_several_tasks_write_a_large_bucket(spark, db):
+    name = f"{db}.large"
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit(7).cast("long").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("name"))
+    with tables.session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+        tables.store_bucketed(spark, rows, name, "user_id", 4, one_file=False)
+    files = tables.table_files(spark, name).collect()
+    assert len(files) > 1 and len({f.bucket for f in files}) == 1
+    assert spark.table(name).distinct().count() == 40_000
+
+
+def test_buckets_are_written_without_a_sort(spark, db, monkeypatch):
+    name, settings = f"{db}.unsorted", []
+    original = tables.session_settings
+    monkeypatch.setattr(tables, "session_settings", lambda spark, s: settings.append(s) or original(spark, s))
+    tables.store_bucketed(spark, spark.range(100).withColumnRenamed("id", "user_id"), name, "user_id", 4)
+    assert {"spark.sql.maxConcurrentOutputFileWriters": "1"} in settings
+    assert len(tables.table_files(spark, name).collect()) == 4
