@@ -56,7 +56,7 @@ def mask_tables(spark: SparkSession, data_dir: str, db: str, seed: int = SEED) -
     sources = {"user_profiles": read_user_profiles(spark, data_dir), "profile_updates": read_profile_updates(spark, data_dir)}
     given, family = generators.load_name_lists(read_name_words(spark, data_dir))
     numbers = shuffled_numbers(sources["user_profiles"].select(KEY).unionByName(sources["profile_updates"].select(KEY)), KEY, seed)
-    profiles, updates = (spark.table(store(spark, masked(rows, numbers, given, family, seed), db, name)).withColumn("table_name", F.lit(name)) for name, rows in sources.items())
+    profiles, updates = (spark.table(store(spark, masked(rows, numbers, given, family, seed), db, name, one_file=False)).withColumn("table_name", F.lit(name)) for name, rows in sources.items())
     feed_only = {f.name: F.lit(None).cast(f.dataType) for f in UPDATE_SCHEMA.fields if f.name not in profiles.columns}
     both = profiles.withColumns(feed_only).unionByName(updates)
     return both.select("table_name", KEY, "name", "uuid", "nationality", "update_id", "batch_id", "changed_at")
