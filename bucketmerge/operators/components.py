@@ -13,10 +13,12 @@ def star_links(holdings: DataFrame, key: str, value: str) -> DataFrame:
     """Links (a, b) between keys that hold the same ``value``: each to the smallest of them.
 
     A value held by n keys gives n - 1 links instead of one per pair. Nulls link nothing.
+    Values that only one key holds are left out first, in one aggregation.
     """
-    held = holdings.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value).distinct()
-    smallest = held.groupBy(value).agg(F.min(key).alias("b"))
-    return salted_join(held, smallest, value, "inner").where(F.col(key) != F.col("b")).select(F.col(key).alias("a"), "b")
+    held = holdings.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
+    smallest = _stored(held.groupBy(value).agg(F.min(key).alias("b"), F.max(key).alias("_last")).where(F.col("b") != F.col("_last")).select(value, "b"))
+    shared = _stored(held.join(smallest, value, "left_semi").select(key, value).distinct())
+    return salted_join(shared, smallest, value, "inner").where(F.col(key) != F.col("b")).select(F.col(key).alias("a"), "b")
 
 
 def _stored(links: DataFrame) -> DataFrame:
