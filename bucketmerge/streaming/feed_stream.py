@@ -1,19 +1,19 @@
 """Streaming versions of the feed jobs.
 
-The change feed lands as Parquet files in a folder, one file per load batch.
-A micro-batch takes many files, the oldest first, and treats them as if they had
-come one by one, so results don't depend on how many had landed when a job ran and
-a long backlog doesn't cost a micro-batch per file.  Each job is a streaming query over that folder with a
+The change feed lands as Parquet files in a folder, each with one or more whole load
+batches.  A micro-batch takes many files, the oldest first, and treats their load batches
+as if they had come one by one, so results don't depend on how many had landed when a job
+ran and a long backlog doesn't cost a micro-batch or a file per load batch.  Each job is a streaming query over that folder with a
 checkpoint, so it can be stopped and restarted at any time: Spark's offset
 and commit logs make every landed file count exactly once, and the state of
 stateful operators (deduplication keys, the event-time watermark) is
 restored from the checkpoint.
 
 Late data: a row is late if it is more than 24 hours older than the greatest
-change time in the files before its own.  ``withWatermark("changed_at", "24 hours")``
+change time in the load batches before its own.  ``withWatermark("changed_at", "24 hours")``
 applies that between micro-batches and lets the stateful deduplication, which passes
-each message id on once, forget old ids; ``on_time`` applies it file by file.  Copies
-of a message carry the same load batch, so they lie in one file.
+each message id on once, forget old ids; ``on_time`` applies it batch by batch.  Copies
+of a message carry the same load batch.
 
 Sinks are exactly-once: they write each epoch idempotently (an epoch replayed
 after a failure overwrites its own output or re-applies the same upsert).
@@ -33,16 +33,20 @@ from bucketmerge.sources import UPDATE_SCHEMA
 KEY = "user_id"
 WATERMARK = "24 hours"
 BATCH_BYTES = 1 << 30
-# When a row's file landed: files are in order of their time, then path.
-ARRIVAL = ["_landed_at", "_file"]
+# When a row arrived: files are in order of their time, then path; the load batches of a file
+# in order of ``received_at``, if it has that column, then batch id.
+ARRIVAL = ["_landed_at", "_file", "_received_at", "batch_id"]
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing folder as a stream of change messages, with the feed's
     declared schema (files are never inferred) and each row's ``ARRIVAL``."""
-    stream = spark.readStream.schema(UPDATE_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing_dir)
-    arrival = (F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"))
-    return stream.select(*UPDATE_SCHEMA.names, *[c.alias(name) for c, name in zip(arrival, ARRIVAL, strict=True)])
+    schema = T.StructType([*UPDATE_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing_dir)
+    # A batch without a time comes last.
+    received = F.coalesce("received_at", F.lit("9999-12-31").cast("timestamp"))
+    arrival = (F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), received)
+    return stream.select(*UPDATE_SCHEMA.names, *[c.alias(name) for c, name in zip(arrival, ARRIVAL[:3], strict=True)])
 
 
 def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -55,26 +59,30 @@ def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
 
 
 def on_time(batch: DataFrame, epoch_id: int, newest_dir: str, delay: str = WATERMARK) -> DataFrame:
-    """The rows of a micro-batch that are not late for the files before their own.
+    """The rows of a micro-batch that are not late for the load batches before their own.
 
     ``newest_dir`` keeps the greatest change time of each epoch, for the epochs after it.
     """
-    files = batch.groupBy(*ARRIVAL).agg(F.max("changed_at").alias("_newest")).persist()
+    loads = batch.groupBy(*ARRIVAL).agg(F.max("changed_at").alias("_newest")).persist()
     try:
-        files.agg(F.max("_newest").alias("newest")).write.mode("overwrite").parquet(f"{newest_dir}/epoch={epoch_id}")
+        loads.agg(F.max("_newest").alias("newest")).write.mode("overwrite").parquet(f"{newest_dir}/epoch={epoch_id}")
         epochs = batch.sparkSession.read.schema("newest timestamp, epoch long").parquet(newest_dir)
         earlier = epochs.where(F.col("epoch") < epoch_id).agg(F.max("newest")).first()[0]
-        # One row per file reaches this window.
+        # One row per load batch reaches this window.
         before = F.max("_newest").over(Window.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1))
-        limits = files.select("_file", (F.greatest(before, F.lit(earlier).cast("timestamp")) - F.expr(f"INTERVAL {delay}")).alias("_limit")).localCheckpoint()
+        limits = loads.select(F.col("_file").alias("_in"), F.col("batch_id").alias("_load"), (F.greatest(before, F.lit(earlier).cast("timestamp")) - F.expr(f"INTERVAL {delay}")).alias("_limit")).localCheckpoint()
     finally:
-        files.unpersist()
+        loads.unpersist()
     late = F.coalesce(F.col("changed_at") < F.col("_limit"), F.lit(False))
-    return batch.join(F.broadcast(limits), "_file").where(~late).select(*UPDATE_SCHEMA.names)
+    own = (F.col("_file") == F.col("_in")) & F.col("batch_id").eqNullSafe(F.col("_load"))
+    return batch.join(F.broadcast(limits), own).where(~late).select(*UPDATE_SCHEMA.names)
 
 
-def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
-    """Give each micro-batch's kept messages to ``write``, with the epoch's number."""
+def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Callable[[DataFrame, int], None], once: bool = True) -> None:
+    """Give each micro-batch's kept messages to ``write``, with the epoch's number.
+
+    With ``once``, each message id is passed on once, which takes state per message.
+    """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
@@ -83,7 +91,8 @@ def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Cal
         finally:
             batch.unpersist()
 
-    _run(spark, kept_messages(read_feed_stream(spark, landing_dir)).writeStream.foreachBatch(write_epoch), checkpoint)
+    stream = read_feed_stream(spark, landing_dir)
+    _run(spark, (kept_messages(stream) if once else stream).writeStream.foreachBatch(write_epoch), checkpoint)
 
 
 def _run(spark: SparkSession, writer, checkpoint: str) -> None:
@@ -186,7 +195,8 @@ def run_latest_state(
     if not spark.catalog.tableExists(state_table):
         schema = T.StructType([UPDATE_SCHEMA[c] for c in columns])
         tables.create_bucket_partitioned_table(spark, state_table, schema, KEY, num_buckets)
-    _for_kept(spark, landing_dir, checkpoint, merge_epoch)
+    # Copies of a message don't change which one is the latest.
+    _for_kept(spark, landing_dir, checkpoint, merge_epoch, once=False)
     # Micro-batches run in a session of their own; drop this session's
     # cached file listing of the rewritten table.
     spark.catalog.refreshTable(state_table)
@@ -203,8 +213,8 @@ def run_profile_upsert(
     """Upsert every landed, unprocessed file into ``target_table``.
 
     Per micro-batch: rows without a key go to ``quarantine_table``; the rest
-    are reduced to each user's latest change in the last file that holds the user,
-    which is what merging file by file leaves, and merged into the bucketed target.  A target partitioned by bucket id (see
+    are reduced to each user's latest change in the last load batch that holds the user,
+    which is what merging batch by batch leaves, and merged into the bucketed target.  A target partitioned by bucket id (see
     ``tables.create_bucket_partitioned_table``) has only the touched
     buckets rewritten; a plain bucketed target is rewritten as a whole.  A user's
     final values come from the last load batch holding it.  Re-applying a
@@ -218,7 +228,7 @@ def run_profile_upsert(
         try:
             if batch.isEmpty():
                 return
-            bad = batch.where(F.col(KEY).isNull()).drop(*ARRIVAL).withColumn("epoch", F.lit(epoch_id))
+            bad = batch.where(F.col(KEY).isNull()).select(*UPDATE_SCHEMA.names).withColumn("epoch", F.lit(epoch_id))
             if not session.catalog.tableExists(quarantine_table):
                 bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
             with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

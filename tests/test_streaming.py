@@ -2,6 +2,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bucketmerge import config
 from bucketmerge.operators import tables
@@ -196,3 +197,18 @@ def test_a_backlog_is_merged_into_the_profiles_once(spark, db, monkeypatch):
     feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
     assert bag(spark.table(target).select("user_id", "name").collect()) == bag([(7, "c"), (8, "late"), (9, "d")])
     assert len(merges) == 1
+
+
+def land_together(spark, landing):
+    """One file with all load batches; their ids don't follow their arrival."""
+    ids = {1: 3, 2: 1, 3: 2}
+    rows = [(m[0], ids[m[1]], *m[2:], at(m[1])) for batch in BATCHES for m in batch]
+    schema = T.StructType([*UPDATE_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(landing)
+
+
+def test_load_batches_of_one_file_are_told_apart_for_late_rows(spark, db):
+    landing, _, ckpt = paths(spark)
+    land_together(spark, landing)
+    feed_stream.run_latest_state(spark, landing, f"{db}.latest", ckpt)
+    assert {(r.user_id, r.update_id) for r in feed_stream.read_latest_state(spark, f"{db}.latest").collect()} == {(7, 3), (8, 2), (9, 6)}
