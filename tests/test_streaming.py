@@ -212,3 +212,10 @@ def test_load_batches_of_one_file_are_told_apart_for_late_rows(spark, db):
     land_together(spark, landing)
     feed_stream.run_latest_state(spark, landing, f"{db}.latest", ckpt)
     assert {(r.user_id, r.update_id) for r in feed_stream.read_latest_state(spark, f"{db}.latest").collect()} == {(7, 3), (8, 2), (9, 6)}
+
+
+def test_load_batches_of_one_file_are_told_apart_for_hourly_counts(spark):
+    landing, out, ckpt = paths(spark)
+    land_together(spark, landing)
+    feed_stream.run_hourly_counts(spark, landing, out, ckpt)
+    assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
