@@ -219,3 +219,13 @@ def test_load_batches_of_one_file_are_told_apart_for_hourly_counts(spark):
     land_together(spark, landing)
     feed_stream.run_hourly_counts(spark, landing, out, ckpt)
     assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
+
+
+def test_the_last_load_batch_of_a_file_wins_in_the_profiles(spark, db):
+    target = f"{db}.profiles"
+    tables.create_bucket_partitioned_table(spark, target, PROFILE_SCHEMA, "user_id", 4)
+    landing, _, ckpt = paths(spark)
+    land_together(spark, landing)
+    feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
+    assert bag(spark.table(target).select("user_id", "name").collect()) == bag([(7, "c"), (8, "late"), (9, "d")])
+    assert [r.batch_id for r in spark.table(f"{db}.quarantine").collect()] == [1]
