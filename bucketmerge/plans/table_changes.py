@@ -201,10 +201,15 @@ def backfill_days(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame
     by_day = config.scratch_path(spark, "changes-by-day")
     feed.where(F.col(KEY).isNotNull()).withColumn("day", F.to_date("changed_at")).repartition("day", F.pmod(F.xxhash64("update_id"), F.lit(16))).write.partitionBy("day").parquet(by_day)
     dated = spark.read.parquet(by_day)
-    reports = []
+    reports, table_rows = [], spark.table(table).count()
     for day in [r.day for r in dated.select("day").distinct().orderBy("day").collect()]:  # one row per calendar day
-        source = changes.latest_per_key(dated.where(F.col("day") == day).drop("day"), KEY).select(*PROFILE_COLUMNS)
-        summary = merge.merge_summary(spark.table(table), source, KEY, VALUE_COLUMNS).first()
-        version = versioned.merge_version(spark, table, source, one_row_per_key=True)
-        reports.append((version, day, summary.updated_rows, summary.changed_rows, summary.inserted_rows, summary.result_rows))
+        source = changes.latest_per_key(dated.where(F.col("day") == day).drop("day"), KEY).select(*PROFILE_COLUMNS).persist()
+        try:
+            # A merge changes no rows but those of the day's users.
+            summary = merge.merge_summary(versioned.rows_of_keys(spark, table, source), source, KEY, VALUE_COLUMNS).first()
+            version = versioned.merge_version(spark, table, source, one_row_per_key=True, only_changed=True)
+        finally:
+            source.unpersist()
+        table_rows += summary.inserted_rows
+        reports.append((version, day, summary.updated_rows, summary.changed_rows, summary.inserted_rows, table_rows))
     return spark.createDataFrame(reports, "version long, day date, updated_rows long, changed_rows long, inserted_rows long, table_rows long")

@@ -1,11 +1,13 @@
 """What the jobs that change the profile table promise beyond their rows."""
 
+import datetime as dt
+
 import pytest
 
 from bucketmerge.operators import components, merge, versioned_tables as versioned
 from bucketmerge.plans import accounts, table_changes, upserts
 from bucketmerge.plans.common import latest_changes
-from bucketmerge.sources import PROFILE_COLUMNS, read_profile_updates, read_user_profiles
+from bucketmerge.sources import PROFILE_COLUMNS, PROFILE_SCHEMA, UPDATE_SCHEMA, read_profile_updates, read_user_profiles
 from tests.helpers import bag
 
 
@@ -89,3 +91,13 @@ def test_components_of_a_long_chain_and_a_widely_held_value(spark):
     want = {k: 0 for pair in chain for k in pair} | {k: 20_000 for k, _ in hub} | {60_000: 60_000, 60_001: 60_000}
     assert got == want
     assert components.connected_components(links.where("false")).count() == 0
+
+
+def test_a_day_of_the_backfill_writes_only_its_users(spark, db):
+    name = f"{db}.daily"
+    versioned.create_versioned_table(spark, spark.createDataFrame([(k, "old", None, None) for k in range(40)], PROFILE_SCHEMA), name, "user_id", 4)
+    # Made-up changes: one user each on three days, the last of them new.
+    feed = spark.createDataFrame([(d, d, u, "new", None, None, dt.datetime(2026, 10, d, 12)) for d, u in ((1, 5), (2, 5), (3, 99))], UPDATE_SCHEMA)
+    report = table_changes.backfill_days(spark, name, feed).orderBy("version").collect()
+    assert [tuple(r)[2:] for r in report] == [(1, 1, 0, 40), (1, 0, 0, 40), (0, 0, 1, 41)]
+    assert spark.table(name).count() == 41 and spark.table(f"{name}__data").count() == 43
