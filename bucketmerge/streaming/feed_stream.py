@@ -61,7 +61,8 @@ def kept_messages(stream: DataFrame, delay: str = WATERMARK) -> DataFrame:
 def on_time(batch: DataFrame, epoch_id: int, newest_dir: str, delay: str = WATERMARK) -> DataFrame:
     """The rows of a micro-batch that are not late for the load batches before their own.
 
-    ``newest_dir`` keeps the greatest change time of each epoch, for the epochs after it.
+    ``newest_dir`` keeps the greatest change time of each epoch, for the epochs after it. The limits of
+    an epoch's load batches lie beside it, where every executor finds them.
     """
     loads = batch.groupBy(*ARRIVAL).agg(F.max("changed_at").alias("_newest")).persist()
     try:
@@ -70,9 +71,11 @@ def on_time(batch: DataFrame, epoch_id: int, newest_dir: str, delay: str = WATER
         earlier = epochs.where(F.col("epoch") < epoch_id).agg(F.max("newest")).first()[0]
         # One row per load batch reaches this window.
         before = F.max("_newest").over(Window.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1))
-        limits = loads.select(F.col("_file").alias("_in"), F.col("batch_id").alias("_load"), (F.greatest(before, F.lit(earlier).cast("timestamp")) - F.expr(f"INTERVAL {delay}")).alias("_limit")).localCheckpoint()
+        limits = loads.select(F.col("_file").alias("_in"), F.col("batch_id").alias("_load"), (F.greatest(before, F.lit(earlier).cast("timestamp")) - F.expr(f"INTERVAL {delay}")).alias("_limit"))
+        limits.write.mode("overwrite").parquet(f"{newest_dir}-limits/epoch={epoch_id}")
     finally:
         loads.unpersist()
+    limits = batch.sparkSession.read.schema(limits.schema).parquet(f"{newest_dir}-limits/epoch={epoch_id}")
     late = F.coalesce(F.col("changed_at") < F.col("_limit"), F.lit(False))
     own = (F.col("_file") == F.col("_in")) & F.col("batch_id").eqNullSafe(F.col("_load"))
     return batch.join(F.broadcast(limits), own).where(~late).select(*UPDATE_SCHEMA.names)
@@ -108,8 +111,14 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     rows with the watermark of one micro-batch earlier.  These queries have one
     such operator, so that is turned off and a run over many files drops the same
     rows as a run per file.
+
+    Every partition of a state costs files and a task in each micro-batch, however
+    few rows it has, and adaptive execution doesn't merge small ones.  So a new
+    query gets at most one per core; a restarted one keeps the number it began with.
     """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     }

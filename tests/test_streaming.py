@@ -229,3 +229,15 @@ def test_the_last_load_batch_of_a_file_wins_in_the_profiles(spark, db):
     feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
     assert bag(spark.table(target).select("user_id", "name").collect()) == bag([(7, "c"), (8, "late"), (9, "d")])
     assert [r.batch_id for r in spark.table(f"{db}.quarantine").collect()] == [1]
+
+
+def test_hourly_counts_keep_no_more_state_partitions_than_cores(spark):
+    landing, out, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    with tables.session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        feed_stream.run_hourly_counts(spark, landing, out, ckpt)
+    states = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.delta").load(f"{ckpt}/state")
+    partitions = states.select(F.regexp_extract("path", r"/state/0/(\d+)/", 1)).distinct().count()
+    assert 0 < partitions <= spark.sparkContext.defaultParallelism
+    assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
