@@ -233,22 +233,22 @@ def run_profile_upsert(
 
     def upsert_epoch(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        batch.persist()
+        if batch.isEmpty():
+            return
+        bad = batch.where(F.col(KEY).isNull()).select(*UPDATE_SCHEMA.names).withColumn("epoch", F.lit(epoch_id))
+        if not session.catalog.tableExists(quarantine_table):
+            bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
+        with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            bad.write.insertInto(quarantine_table, overwrite=True)
+        # One row per key is kept for the merge, not the whole micro-batch.
+        source = changes.latest_per_key(batch, KEY, (*ARRIVAL, "changed_at", "update_id")).select(*UPDATE_SCHEMA.names).persist()
         try:
-            if batch.isEmpty():
-                return
-            bad = batch.where(F.col(KEY).isNull()).select(*UPDATE_SCHEMA.names).withColumn("epoch", F.lit(epoch_id))
-            if not session.catalog.tableExists(quarantine_table):
-                bad.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(quarantine_table)
-            with tables.session_settings(session, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-                bad.write.insertInto(quarantine_table, overwrite=True)
-            source = changes.latest_per_key(batch, KEY, (*ARRIVAL, "changed_at", "update_id"))  # one row per key
             if "bucket" in tables.table_layout(session, target_table).partition_columns:
                 merge.merge_into_touched_buckets(session, target_table, source, KEY, one_row_per_key=True)
             else:
                 merge.merge_into(session, target_table, source, KEY, strategy="target_layout", one_row_per_key=True)
         finally:
-            batch.unpersist()
+            source.unpersist()
 
     _run(spark, read_feed_stream(spark, landing_dir).writeStream.foreachBatch(upsert_epoch), checkpoint)
     spark.catalog.refreshTable(target_table)

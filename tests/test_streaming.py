@@ -241,3 +241,16 @@ def test_hourly_counts_keep_no_more_state_partitions_than_cores(spark):
     partitions = states.select(F.regexp_extract("path", r"/state/0/(\d+)/", 1)).distinct().count()
     assert 0 < partitions <= spark.sparkContext.defaultParallelism
     assert {(r.window_start, r.updates) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(h), 1) for h in (0, 1, 30, 31, 32)}
+
+
+def test_profile_upsert_keeps_only_the_reduced_source_for_its_merge(spark, db, monkeypatch):
+    kept, original = [], feed_stream.merge.merge_into_touched_buckets
+    monkeypatch.setattr(feed_stream.merge, "merge_into_touched_buckets", lambda s, t, source, *a, **k: kept.append((source.storageLevel.useMemory, source.count())) or original(s, t, source, *a, **k))
+    target = f"{db}.profiles"
+    tables.create_bucket_partitioned_table(spark, target, PROFILE_SCHEMA, "user_id", 4)
+    landing, _, ckpt = paths(spark)
+    for rows in BATCHES:
+        land(spark, landing, rows)
+    feed_stream.run_profile_upsert(spark, landing, target, f"{db}.quarantine", ckpt)
+    assert kept == [(True, 3)]
+    assert bag(spark.table(target).select("user_id", "name").collect()) == bag([(7, "c"), (8, "late"), (9, "d")])
