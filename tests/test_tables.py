@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bucketmerge.functions.buckets import bucket_id
 from bucketmerge.operators import tables
 from bucketmerge.sources import PROFILE_SCHEMA
-from tests.helpers import bag
+from tests.helpers import bag, plan_text
 
 
 def test_bucket_ids_match_spark_bucketing(spark):
@@ -189,3 +189,31 @@ def test_buckets_are_written_without_a_sort(spark, db, monkeypatch):
     tables.store_bucketed(spark, spark.range(100).withColumnRenamed("id", "user_id"), name, "user_id", 4)
     assert {"spark.sql.maxConcurrentOutputFileWriters": "1"} in settings
     assert len(tables.table_files(spark, name).collect()) == 4
+
+
+@pytest.fixture()
+def large_append(spark, tmp_path, monkeypatch):
+    """Rows from files that count as large buckets, and the writes made: open files and plan of each."""
+    # Made-up rows: a frequent key, repeated rows, null keys and null values.
+    rows = [(7, f"n{i % 50}", None, "x") for i in range(200)] + [(i, f"n{i}", "u", None) for i in range(100)] + [(None, "z", "u", "x")] * 2
+    spark.createDataFrame(rows, PROFILE_SCHEMA).write.parquet(f"{tmp_path}/rows")
+    writes, original = [], tables.insert_by_bucket
+    monkeypatch.setattr(tables, "GATHER_BYTES", 10, raising=False)
+    monkeypatch.setattr(tables, "insert_by_bucket", lambda df, name, n=1: writes.append((n, plan_text(df))) or original(df, name, n))
+    return spark.read.parquet(f"{tmp_path}/rows"), rows, writes
+
+
+def test_the_file_of_a_large_bucket_is_gathered_without_a_shuffle(spark, db, large_append):
+    df, rows, writes = large_append
+    name = f"{db}.gathered"
+    tables.create_bucketed_table(spark, name, PROFILE_SCHEMA, "user_id", 4)
+    for times in (1, 2):
+        tables.append(df, name)
+        assert "Exchange" not in writes[-1][1]
+        assert sorted(f.bucket for f in tables.table_files(spark, name).collect()) == sorted([0, 1, 2, 3] * times)
+        assert bag(spark.table(name).collect()) == bag(rows * times)
+    assert [t.name for t in spark.catalog.listTables(db)] == ["gathered"]
+    writes.clear()
+    tables.compact_table(spark, name)
+    assert len(writes) == 1  # the stored buckets are read where they lie
+    assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows * 2)
