@@ -217,3 +217,13 @@ def test_the_file_of_a_large_bucket_is_gathered_without_a_shuffle(spark, db, lar
     tables.compact_table(spark, name)
     assert len(writes) == 1  # the stored buckets are read where they lie
     assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows * 2)
+
+
+def test_fanout_appends_gather_large_buckets_without_a_sort(spark, db, large_append):
+    df, rows, writes = large_append
+    name = f"{db}.fanned"
+    tables.create_bucketed_table(spark, name, PROFILE_SCHEMA, "user_id", 4, {tables.FANOUT_PROPERTY: "true"})
+    tables.append(df, name)
+    assert "Exchange" not in writes[-1][1]
+    assert all(open_files == 4 and "Sort " not in plan for open_files, plan in writes)
+    assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows)
