@@ -227,3 +227,14 @@ def test_fanout_appends_gather_large_buckets_without_a_sort(spark, db, large_app
     assert "Exchange" not in writes[-1][1]
     assert all(open_files == 4 and "Sort " not in plan for open_files, plan in writes)
     assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows)
+
+
+def test_reloads_gather_large_buckets_and_leave_nothing_of_earlier_loads(spark, db, large_append):
+    df, rows, writes = large_append
+    name = f"{db}.reloaded"
+    for load in (df.withColumn("name", F.lit("earlier")), df):
+        tables.reload_table(spark, name, load, PROFILE_SCHEMA, "user_id", 4, {"format": "parquet"})
+        assert "Exchange" not in writes[-1][1]
+    assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows)
+    assert tables.table_properties(spark, name) == {"format": "parquet"}
+    assert [t.name for t in spark.catalog.listTables(db)] == ["reloaded"]
