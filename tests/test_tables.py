@@ -238,3 +238,10 @@ def test_reloads_gather_large_buckets_and_leave_nothing_of_earlier_loads(spark,
     assert len(tables.table_files(spark, name).collect()) == 4 and bag(spark.table(name).collect()) == bag(rows)
     assert tables.table_properties(spark, name) == {"format": "parquet"}
     assert [t.name for t in spark.catalog.listTables(db)] == ["reloaded"]
+
+
+def test_rows_from_a_folder_with_a_space_can_be_appended(spark, db, tmp_path):
+    spark.range(10).withColumnRenamed("id", "user_id").write.parquet(f"{tmp_path}/new rows")
+    rows = spark.read.parquet(f"{tmp_path}/new rows")
+    assert tables.stored_bytes(rows) > 0
+    assert tables.store_bucketed(spark, rows, f"{db}.spaced", "user_id", 4).count() == 10
