@@ -203,12 +203,15 @@ def backfill_days(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame
     dated = spark.read.parquet(by_day)
     reports, table_rows = [], spark.table(table).count()
     for day in [r.day for r in dated.select("day").distinct().orderBy("day").collect()]:  # one row per calendar day
+        base = versioned.latest_version(spark, table)
         source = changes.latest_per_key(dated.where(F.col("day") == day).drop("day"), KEY).select(*PROFILE_COLUMNS).persist()
+        # A merge changes no rows but those of the day's users. The report and the merge share one read of them.
+        stored = versioned.rows_of_keys(spark, table, source, base).persist()
         try:
-            # A merge changes no rows but those of the day's users.
-            summary = merge.merge_summary(versioned.rows_of_keys(spark, table, source), source, KEY, VALUE_COLUMNS).first()
-            version = versioned.merge_version(spark, table, source, one_row_per_key=True, only_changed=True)
+            summary = merge.merge_summary(stored, source, KEY, VALUE_COLUMNS).select("updated_rows", "changed_rows", "inserted_rows").first()
+            version = versioned.merge_version(spark, table, source, base=base, one_row_per_key=True, only_changed=True, replaced=stored)
         finally:
+            stored.unpersist()
             source.unpersist()
         table_rows += summary.inserted_rows
         reports.append((version, day, summary.updated_rows, summary.changed_rows, summary.inserted_rows, table_rows))

@@ -101,3 +101,17 @@ def test_a_day_of_the_backfill_writes_only_its_users(spark, db):
     report = table_changes.backfill_days(spark, name, feed).orderBy("version").collect()
     assert [tuple(r)[2:] for r in report] == [(1, 1, 0, 40), (1, 0, 0, 40), (0, 0, 1, 41)]
     assert spark.table(name).count() == 41 and spark.table(f"{name}__data").count() == 43
+
+
+def test_a_day_of_the_backfill_searches_the_table_once(spark, db, monkeypatch):
+    name, read, append = f"{db}.daily", [], table_changes.tables.append
+    stored = [(1, "a", None, None), (1, "b", None, None), (2, "c", None, None), (None, "keyless", None, None)]
+    versioned.create_versioned_table(spark, spark.createDataFrame(stored, PROFILE_SCHEMA), name, "user_id", 4)
+    monkeypatch.setattr(table_changes.tables, "append", lambda df, *a, **k: read.append(df.inputFiles()) or append(df, *a, **k))
+    # Made-up changes: a repeated stored user, a copy of a message, a null value and a change without a user.
+    changed = [(1, 1, 1, "b", None, None, 1), (2, 1, 2, None, None, None, 2), (2, 1, 2, None, None, None, 2), (3, 1, None, "x", None, None, 2), (4, 1, 3, "new", None, None, 2)]
+    feed = spark.createDataFrame([(*c[:6], dt.datetime(2026, 10, c[6], 12)) for c in changed], UPDATE_SCHEMA)
+    report = table_changes.backfill_days(spark, name, feed).orderBy("version").collect()
+    assert [tuple(r)[2:] for r in report] == [(2, 1, 0, 4), (1, 1, 1, 5)]
+    assert bag(spark.table(name).collect()) == bag([(1, "b", None, None)] * 2 + [(2, None, None, None), (3, "new", None, None), (None, "keyless", None, None)])
+    assert read == [[], []]  # what a merge writes comes from the rows that the report has read
