streaming_hourly_update_counts: move only the columns that are counted

Symptom: The stream read, shuffled and cached the names, UUIDs and nationalities of all messages, though hourly counts use none of them.
Evidence: 171,700 changes on 3 executors of 2 cores: 30 MB shuffled, 984 MB peak memory of an executor, 927 CPU seconds per GB of input; the deduplication alone shuffled 14 MB.
Fix: The stream selects the message's id, load batch, user and time before the deduplication. Checkpoints begun earlier go on as before, since the state holds only ids and times.
Effect: at 1 GB of input CPU 740 -> 560 s, shuffle 3.06 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.03 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3122 -> 2746 s, shuffle 18.30 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 12.16 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 594 -> 608 s, shuffle 2.84 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.98 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -78,13 +78,14 @@ def on_time(batch: DataFrame, epoch_id: int, newest_dir: str, delay: str = WATER
     limits = batch.sparkSession.read.schema(limits.schema).parquet(f"{newest_dir}-limits/epoch={epoch_id}")
     late = F.coalesce(F.col("changed_at") < F.col("_limit"), F.lit(False))
     own = (F.col("_file") == F.col("_in")) & F.col("batch_id").eqNullSafe(F.col("_load"))
-    return batch.join(F.broadcast(limits), own).where(~late).select(*UPDATE_SCHEMA.names)
+    return batch.join(F.broadcast(limits), own).where(~late).select(*[c for c in batch.columns if c not in ARRIVAL[:3]])
 
 
-def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Callable[[DataFrame, int], None], once: bool = True) -> None:
+def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Callable[[DataFrame, int], None], once: bool = True, columns: list[str] = UPDATE_SCHEMA.names) -> None:
     """Give each micro-batch's kept messages to ``write``, with the epoch's number.
 
     With ``once``, each message id is passed on once, which takes state per message.
+    Only ``columns``, which must include the message's id, load batch and time, are read, moved and cached.
     """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
@@ -94,7 +95,7 @@ def _for_kept(spark: SparkSession, landing_dir: str, checkpoint: str, write: Cal
         finally:
             batch.unpersist()
 
-    stream = read_feed_stream(spark, landing_dir)
+    stream = read_feed_stream(spark, landing_dir).select(*columns, *ARRIVAL[:3])
     _run(spark, (kept_messages(stream) if once else stream).writeStream.foreachBatch(write_epoch), checkpoint)
 
 
@@ -160,7 +161,7 @@ def run_hourly_counts(spark: SparkSession, landing_dir: str, output_dir: str, ch
         )
         partial.write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id}")
 
-    _for_kept(spark, landing_dir, checkpoint, write_epoch)
+    _for_kept(spark, landing_dir, checkpoint, write_epoch, columns=["update_id", "batch_id", KEY, "changed_at"])
 
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:

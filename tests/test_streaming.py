@@ -60,6 +60,19 @@ def test_hourly_counts(spark):
     assert got == {(at(0), 1, 1), (at(1), 1, 1), (at(30), 1, 1), (at(31), 1, 0), (at(32), 1, 1)}
 
 
+def test_hourly_counts_move_only_the_columns_they_count(spark, monkeypatch):
+    landing, out, ckpt = paths(spark)
+    moved, on_time = [], feed_stream.on_time
+    land(spark, landing, BATCHES[0])
+    # The checkpoint was begun with all columns of the feed.
+    feed_stream._for_kept(spark, landing, ckpt, lambda kept, epoch_id: kept.count())
+    monkeypatch.setattr(feed_stream, "on_time", lambda batch, *a: moved.append(batch.columns) or on_time(batch, *a))
+    land(spark, landing, [*BATCHES[0][:1], *BATCHES[1]])  # a copy comes again
+    feed_stream.run_hourly_counts(spark, landing, out, ckpt)
+    assert {(r.window_start, r.updates, r.users) for r in feed_stream.hourly_counts(spark, out).collect()} == {(at(30), 1, 1), (at(31), 1, 0)}
+    assert moved and all(set(columns) == {"update_id", "user_id", "changed_at", *feed_stream.ARRIVAL} for columns in moved)
+
+
 def test_latest_state_and_profile_upsert(spark):
     config.prepare_session(spark)
     db = config.fresh_database(spark, prefix="stream")
